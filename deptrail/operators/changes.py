@@ -98,3 +98,32 @@ def package_renames(numbered: DataFrame) -> DataFrame:
                     F.transform("_n", lambda x: x["name"]).alias("names"),
                     F.size("_n").alias("n_names"),
                     F.col("_n")[1]["_first_time"].cast("bigint").alias("renamed_at")))
+
+
+def as_coded_events(index: DataFrame, manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Change log and packages the way the original job pairs snapshots.
+
+    Every snapshot whose path parses is numbered, whatever its status; a pair
+    yields events only when both snapshots are ok, and the first snapshot only
+    when it is ok, so changes across an invalid or deleted snapshot are lost.
+    The package is the name of the earliest ok snapshot. Returns (events,
+    packages) with the columns of `dependency_events` and `canonical_packages`.
+    """
+    decoded = manifests.select("path", F.col("status").alias("_status"), "name",
+                               effective_dependencies(F.col("dependencies"),
+                                                      F.col("dev_dependencies")).alias("deps"))
+    parsed = (index.filter(F.col("repo_id").isNotNull())
+              .select("path", "repo_id", "time_ms", "time", "commit", "source")
+              .join(decoded, "path", "left")
+              .select("*", F.coalesce(F.col("_status") == "ok", F.lit(False)).alias("ok"))
+              .drop("_status"))
+    numbered = number_within(parsed, ["repo_id"], ["time_ms", "commit", "path"])
+    prev = numbered.select("repo_id", (F.col("seq") + 1).alias("seq"),
+                           F.col("ok").alias("prev_ok"), F.col("deps").alias("prev_deps"))
+    pairs = (numbered.join(prev, ["repo_id", "seq"], "left")
+             .filter(F.col("ok") & ((F.col("seq") == 1) | F.coalesce("prev_ok", F.lit(False)))))
+    packages = (numbered.filter("ok").groupBy("repo_id")
+                .agg(F.min(F.struct("seq", "name", "source", "time_ms", "commit")).alias("_f"))
+                .select("repo_id", F.col("_f.name").alias("package"), F.col("_f.source").alias("source"),
+                        F.col("_f.time_ms").alias("time_ms"), F.col("_f.commit").alias("commit")))
+    return dependency_events(pairs, packages), packages

@@ -27,8 +27,9 @@ def usage_intervals(events: DataFrame, group=("repo_id", "dependency"),
     version, valid_from, valid_to.
     """
     w = Window.partitionBy(*group).orderBy(*order)
+    dependent_col = [] if "package" in group else [F.col(dependent).alias("package")]
     spans = events.select(
-        *group, F.col(dependent).alias("package"), "version", "event",
+        *group, *dependent_col, "version", "event",
         F.col("time").alias("valid_from"),
         F.lead("time").over(w).alias("valid_to"))
     return (spans.filter((F.col("event") != "removed")
@@ -118,3 +119,94 @@ def graph_stats(packages: DataFrame, vertices: DataFrame, edges: DataFrame,
     return (p.withColumn("_k", one).join(v.withColumn("_k", one), "_k")
             .join(e.withColumn("_k", one), "_k").join(n.withColumn("_k", one), "_k")
             .select("repositories", "packages", "vertices", "edges", "live_edges", "events"))
+
+
+def pairwise_ranges(flat: DataFrame, group=("package", "dependency"), order=("seq",)) -> DataFrame:
+    """Ranges of the original job: from adjacent event pairs, without merging.
+
+    A lone event is live from its time for ever, whatever its kind. Each
+    adjacent pair (e1 at t1, e2 at t2) gives: new or updated then updated,
+    [t1, t2) and [t2, open); new or updated then removed, [t1, t2); removed
+    then removed, [t2, open); anything else, [t1, open). Ranges that end at or
+    before their start are dropped. Columns: group columns, valid_from, valid_to.
+    """
+    w = Window.partitionBy(*group).orderBy(*order)
+    whole = Window.partitionBy(*group)
+    x = flat.select(*group, F.col("event").alias("e1"), F.col("time").alias("t1"),
+                    F.lead("event").over(w).alias("e2"), F.lead("time").over(w).alias("t2"),
+                    F.count(F.lit(1)).over(whole).alias("_n"))
+    live = F.col("e1").isin("new", "updated")
+    never = F.lit(None).cast("bigint")
+
+    def span(a, b):
+        return F.struct(a.alias("valid_from"), b.alias("valid_to"))
+
+    ranges = (F.when(F.col("_n") == 1, F.array(span(F.col("t1"), never)))
+              .when(F.col("e2").isNull(), F.array().cast("array<struct<valid_from:bigint,valid_to:bigint>>"))
+              .when(live & (F.col("e2") == "updated"),
+                    F.array(span(F.col("t1"), F.col("t2")), span(F.col("t2"), never)))
+              .when(live & (F.col("e2") == "removed"), F.array(span(F.col("t1"), F.col("t2"))))
+              .when((F.col("e1") == "removed") & (F.col("e2") == "removed"),
+                    F.array(span(F.col("t2"), never)))
+              .otherwise(F.array(span(F.col("t1"), never))))
+    out = x.select(*group, F.inline(ranges))
+    return out.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Connected components of the undirected graph of `edges` (src, dst).
+
+    Every vertex starts with its own key as label and repeatedly takes the
+    smallest label among itself and its neighbours until no label changes;
+    the label is then the smallest key of its component. Each round is a join
+    and a grouped minimum (partially aggregated, so hubs cost one row per
+    task), and its result is checkpointed so lineage stays one round deep.
+    Columns: key, component, size.
+    """
+    pairs = (edges.select("src", "dst")
+             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+             .filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+             .distinct().checkpoint(eager=True))
+    labels = pairs.select(F.col("src").alias("key")).distinct().withColumn("label", F.col("key"))
+    labels = labels.checkpoint(eager=True)
+    for _ in range(max_rounds):
+        offers = (pairs.join(labels.withColumnRenamed("key", "src"), "src")
+                  .select(F.col("dst").alias("key"), "label"))
+        updated = (labels.unionByName(offers).groupBy("key").agg(F.min("label").alias("label"))
+                   .checkpoint(eager=True))
+        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "key")
+                   .filter(F.col("label") != F.col("_old")).limit(1).count())
+        labels = updated
+        if changed == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select("key", F.col("label").alias("component"), "size")
+
+
+def transitive_dependents(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Per vertex with incoming edges: direct and transitive distinct dependents.
+
+    Reachability is built semi-naively: each round extends only the pairs
+    found in the previous round by one edge and keeps those not yet known, so
+    a cycle ends the search instead of looping. A vertex never counts as its
+    own dependent. Columns: key, direct, transitive.
+    """
+    e = (edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+         .distinct().checkpoint(eager=True))
+    known = e.filter(F.col("src") != F.col("dst")).checkpoint(eager=True)
+    frontier = known
+    for _ in range(max_rounds):
+        # (u reaches v) and (v depends on w) means u reaches w.
+        step = (frontier.select(F.col("src").alias("u"), F.col("dst").alias("v"))
+                .join(e.select(F.col("src").alias("v"), F.col("dst").alias("w")), "v")
+                .select(F.col("u").alias("src"), F.col("w").alias("dst"))
+                .filter(F.col("src") != F.col("dst")).distinct())
+        fresh = step.join(known, ["src", "dst"], "left_anti").checkpoint(eager=True)
+        if fresh.limit(1).count() == 0:
+            break
+        known = known.unionByName(fresh).checkpoint(eager=True)
+        frontier = fresh
+    direct = e.groupBy(F.col("dst").alias("key")).agg(F.count(F.lit(1)).alias("direct"))
+    trans = known.groupBy(F.col("dst").alias("key")).agg(F.count(F.lit(1)).alias("transitive"))
+    return direct.join(trans, "key", "left").select(
+        "key", "direct", F.coalesce("transitive", F.lit(0)).alias("transitive"))

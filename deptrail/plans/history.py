@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from deptrail.functions.names import NULL_KEY, name_key
 from deptrail.functions.times import midnight_seconds
 from deptrail.operators import changes, graph, snapshots, usage
-from deptrail.sources import tables
+from deptrail.session import work_dir
+from deptrail.sources import sinks, tables
 
 # Probe instant of the graph reports: 2016-01-01 00:00:00 UTC.
 PROBE_INSTANT = 1451606400
@@ -366,3 +367,31 @@ def popular_repositories_usage(spark, root, day: str = "2016-12-31"):
             .join(degrees, name_key("package") == F.col("key"), "left")
             .select("repo_id", "package", "stars",
                     F.coalesce("in_degree", F.lit(0)).cast("int").alias("dependents")))
+
+
+def dependency_components(spark, root, t: int = PROBE_INSTANT):
+    """Connected clusters of the dependency graph alive at instant t."""
+    live = graph.edges_as_of(_history(spark, root).edges, t)
+    return graph.connected_components(live)
+
+
+def transitive_dependents(spark, root, t: int = PROBE_INSTANT):
+    """Direct and transitive dependents of every library at instant t."""
+    h = _history(spark, root)
+    counts = graph.transitive_dependents(graph.edges_as_of(h.edges, t))
+    return counts.join(h.vertices, "key").select(F.col("name").alias("package_id"),
+                                                 "direct", "transitive")
+
+
+def export_graph_vertices(spark, root, folder: str | None = None):
+    """Write the vertices as headerless CSV plus a header file; returns the rows written."""
+    target = folder or work_dir(spark, "vertices-csv")
+    sinks.export_vertices_csv(_history(spark, root).vertices, target)
+    return sinks.read_export_csv(spark, target, "id string, label string, name string")
+
+
+def export_graph_edges(spark, root, folder: str | None = None):
+    """Write the edges as headerless CSV plus a header file; returns the rows written."""
+    target = folder or work_dir(spark, "edges-csv")
+    sinks.export_edges_csv(_history(spark, root).edges, target)
+    return sinks.read_export_csv(spark, target, "start_id string, end_id string, type string")
