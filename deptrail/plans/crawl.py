@@ -60,3 +60,31 @@ def landing_bad_paths(spark, root):
     """Landed rows skipped because their path does not parse, with their count per path."""
     return (crawl.bad_path_rows(tables.manifest_files(spark, root))
             .groupBy("path").agg(F.count(F.lit(1)).alias("rows")))
+
+
+# DuckDB SQL stating the same results over the landed tables.
+
+SCAN_REPOSITORIES_SQL = """
+SELECT split_part(path, '/', 1) || '/' || split_part(path, '/', 2) AS repo_id, id, full_name,
+       owner.login AS owner_login, fork, language, created_at, pushed_at, stargazers_count,
+       forks_count, open_issues_count, meta.etag AS etag, meta.status AS status
+FROM repositories
+"""
+
+LAND_SNAPSHOTS_SQL = r"""
+WITH p AS (
+  SELECT path, body, landed_at,
+         regexp_extract(path, '^([^/]+)/([^/]+)/package_([0-9]+)_([^/_.]+)\.json$', 1) AS owner,
+         regexp_extract(path, '^([^/]+)/([^/]+)/package_([0-9]+)_([^/_.]+)\.json$', 2) AS repo,
+         TRY_CAST(regexp_extract(path, '^([^/]+)/([^/]+)/package_([0-9]+)_([^/_.]+)\.json$', 3)
+                  AS BIGINT) AS time_ms,
+         regexp_extract(path, '^([^/]+)/([^/]+)/package_([0-9]+)_([^/_.]+)\.json$', 4) AS commit
+  FROM manifest_files
+  WHERE regexp_matches(path, '^[^/]+/[^/]+/package_[0-9]+_[^/_.]+\.json$')),
+ranked AS (
+  SELECT owner || '/' || repo AS repo_id, commit, time_ms, path, body, landed_at,
+         row_number() OVER (PARTITION BY owner || '/' || repo, commit
+                            ORDER BY landed_at, path, body) AS rn
+  FROM p WHERE time_ms IS NOT NULL)
+SELECT repo_id, commit, time_ms, path, body, landed_at FROM ranked WHERE rn = 1
+"""
