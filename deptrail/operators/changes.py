@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deptrail.operators.sequence import number_within
+from deptrail.operators.sequence import number_in_buckets, number_within
 from deptrail.operators.snapshots import effective_dependencies, valid_snapshots
 
 EVENT_COLUMNS = ["repo_id", "package", "source", "dependency", "version", "event",
@@ -25,7 +25,9 @@ _EMPTY_MAP = "cast(map() as map<string,string>)"
 def numbered_snapshots(manifests: DataFrame) -> DataFrame:
     """Valid snapshots with `seq` (1-based, by time_ms then commit) and the effective set.
 
-    Columns: repo_id, time_ms, time, commit, path, source, name, deps, seq.
+    A standalone form for any manifest table; `ManifestHistory.numbered` does
+    the same on its bucketed, checkpointed decode. Columns: repo_id, time_ms,
+    time, commit, path, source, name, deps, seq.
     """
     ok = valid_snapshots(manifests).select(
         "repo_id", "time_ms", "time", "commit", "path", "source", "name",
@@ -52,12 +54,17 @@ def canonical_packages(numbered: DataFrame) -> DataFrame:
                     "time_ms", "commit"))
 
 
-def dependency_events(pairs: DataFrame, packages: DataFrame) -> DataFrame:
-    """The change log: one row per dependency name that differs from the previous set."""
+def dependency_events(pairs: DataFrame, packages: DataFrame | None = None) -> DataFrame:
+    """The change log: one row per dependency name that differs from the previous set.
+
+    `package` comes from `pairs` when it carries one, else from `packages`.
+    """
     prev = F.coalesce(F.col("prev_deps"), F.expr(_EMPTY_MAP))
     diff = F.map_zip_with(prev, F.col("deps"),
                           lambda k, p, c: F.struct(p.alias("old"), c.alias("new")))
+    named = "package" in pairs.columns
     rows = (pairs.select("repo_id", "seq", "time", "commit", "source",
+                         *(["package"] if named else []),
                          F.explode(diff).alias("dependency", "_d"))
             .filter(~F.col("_d.old").eqNullSafe(F.col("_d.new"))))
     event = (F.when(F.col("_d.old").isNull(), "new")
@@ -65,9 +72,11 @@ def dependency_events(pairs: DataFrame, packages: DataFrame) -> DataFrame:
              .otherwise("updated"))
     version = F.coalesce(F.col("_d.new"), F.col("_d.old"))
     rows = rows.select("repo_id", "seq", "time", "commit", "source", "dependency",
+                       *(["package"] if named else []),
                        version.alias("version"), event.alias("event"))
-    names = packages.select("repo_id", "package")
-    return rows.join(names, "repo_id").select(*EVENT_COLUMNS)
+    if not named:
+        rows = rows.join(packages.select("repo_id", "package"), "repo_id")
+    return rows.select(*EVENT_COLUMNS)
 
 
 def initial_dependencies(events: DataFrame) -> DataFrame:
@@ -100,24 +109,26 @@ def package_renames(numbered: DataFrame) -> DataFrame:
                     F.col("_n")[1]["_first_time"].cast("bigint").alias("renamed_at")))
 
 
-def as_coded_events(index: DataFrame, manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def as_coded_events(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Change log and packages the way the original job pairs snapshots.
 
-    Every snapshot whose path parses is numbered, whatever its status; a pair
-    yields events only when both snapshots are ok, and the first snapshot only
-    when it is ok, so changes across an invalid or deleted snapshot are lost.
-    The package is the name of the earliest ok snapshot. Returns (events,
-    packages) with the columns of `dependency_events` and `canonical_packages`.
+    Takes `decode_snapshots` output. Every snapshot whose path parses is
+    numbered, whatever its status; a pair yields events only when both
+    snapshots are ok, and the first snapshot only when it is ok, so changes
+    across an invalid or deleted snapshot are lost. The package is the name of
+    the earliest ok snapshot. Returns (events, packages) with the columns of
+    `dependency_events` and `canonical_packages`.
     """
-    decoded = manifests.select("path", F.col("status").alias("_status"), "name",
-                               effective_dependencies(F.col("dependencies"),
-                                                      F.col("dev_dependencies")).alias("deps"))
-    parsed = (index.filter(F.col("repo_id").isNotNull())
-              .select("path", "repo_id", "time_ms", "time", "commit", "source")
-              .join(decoded, "path", "left")
-              .select("*", F.coalesce(F.col("_status") == "ok", F.lit(False)).alias("ok"))
-              .drop("_status"))
-    numbered = number_within(parsed, ["repo_id"], ["time_ms", "commit", "path"])
+    spread = ["_spread"] if "_spread" in decoded.columns else []
+    parsed = decoded.filter(F.col("repo_id").isNotNull()).select(
+        "path", "repo_id", "time_ms", "time", "commit", "source", "name", *spread,
+        (F.col("status") == "ok").alias("ok"),
+        effective_dependencies(F.col("dependencies"), F.col("dev_dependencies")).alias("deps"))
+    order = ["time_ms", "commit", "path"]
+    if spread:
+        numbered = number_in_buckets(parsed, ["repo_id"], "_spread", order).drop("_spread")
+    else:
+        numbered = number_within(parsed, ["repo_id"], order)
     prev = numbered.select("repo_id", (F.col("seq") + 1).alias("seq"),
                            F.col("ok").alias("prev_ok"), F.col("deps").alias("prev_deps"))
     pairs = (numbered.join(prev, ["repo_id", "seq"], "left")

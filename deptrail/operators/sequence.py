@@ -51,3 +51,63 @@ def number_within(df: DataFrame, keys: list[str], order: list[Column | str],
 def global_rank(df: DataFrame, order: list[Column | str], name: str = "pos") -> DataFrame:
     """Number all rows 1, 2, ... in `order` (a total order), spread over all tasks."""
     return number_within(df, [], order, name).withColumn(name, F.col(name).cast("bigint"))
+
+
+def number_in_buckets(df: DataFrame, keys: list[str], bucket: str, order: list[Column | str],
+                      name: str = "seq") -> DataFrame:
+    """Add `name`: 1, 2, ... in `order` within each group of `keys`.
+
+    `bucket` must be a non-decreasing function of the order (all rows of
+    bucket b sort before those of b + 1 within a group). Rows are numbered
+    inside each (group, bucket) piece by a window, and each piece is offset
+    by the sizes of the group's earlier pieces, taken from a table with one
+    row per piece. A group with many buckets is therefore spread over many
+    tasks, and when `df` is already partitioned by (keys, bucket) no row
+    moves for the numbering.
+    """
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    local = df.withColumn("_local", F.row_number().over(w))
+    pieces = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*keys, bucket,
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (local.join(offsets, [*keys, bucket])
+            .withColumn(name, (F.col("_local") + F.col("_before")).cast("int"))
+            .drop("_local", "_before"))
+
+
+def number_and_pair(df: DataFrame, keys: list[str], bucket: str, order: list[str],
+                    carry: list[str], first: list[str], name: str = "seq") -> DataFrame:
+    """Number rows within groups and attach the previous row's `carry` columns.
+
+    Like `number_in_buckets`, plus `prev_<c>` for each column in `carry` (NULL
+    for the first row of a group) and `first_<c>` for each column in `first`
+    (its value in the group's first row). Inside a (group, bucket) piece the
+    previous row comes from `lag`; the first row of a piece takes the last row
+    of the group's previous non-empty piece, which travels in the same small
+    per-piece table as the offsets. No row is shuffled for the pairing.
+    """
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    local = df.select("*", F.row_number().over(w).alias("_local"),
+                      *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry])
+    ordering = F.struct(*[F.col(c) for c in order])
+    pieces = local.groupBy(*keys, bucket).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.struct(*[F.col(c) for c in carry]), ordering).alias("_last"),
+        F.min_by(F.struct(*[F.col(c) for c in first]), ordering).alias("_first"))
+    by_bucket = Window.partitionBy(*keys).orderBy(bucket)
+    whole = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = pieces.select(
+        *keys, bucket,
+        F.coalesce(F.sum("_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.lag("_last").over(by_bucket).alias("_prev_last"),
+        F.first("_first").over(whole).alias("_group_first"))
+    joined = local.join(offsets, [*keys, bucket])
+    head = F.col("_local") == 1
+    return joined.select(
+        *df.columns,
+        (F.col("_local") + F.col("_before")).cast("int").alias(name),
+        *[F.when(head, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
+          for c in carry],
+        *[F.col("_group_first")[c].alias(f"first_{c}") for c in first])

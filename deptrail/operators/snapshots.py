@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from deptrail.functions.names import UNKNOWN
 from deptrail.functions.once import evaluate_once
 from deptrail.functions.paths import snapshot_key
+from deptrail.session import shuffle_partitions
 
 # Classification of a landed file, in the order the checks apply.
 STATUSES = ["bad_path", "deleted", "bad_envelope", "no_content",
@@ -52,23 +53,37 @@ def _json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def index_snapshots(raw: DataFrame) -> DataFrame:
+def index_snapshots(raw: DataFrame, spread: Column | None = None,
+                    partitions: int | None = None) -> DataFrame:
     """Key each landed file by repository, time and commit, and lift its envelope.
 
     One row per distinct path; a path landed several times keeps the row with
     the earliest `landed_at`, then the smallest body. Columns: path, repo_id,
     time_ms, time, commit, source, url, content, envelope_status.
+
+    By default files are grouped by path. With `spread`, an integer column
+    computed from the path (a time bucket), files are shuffled by (repo_id,
+    spread) instead and the output keeps that partitioning and a `_spread`
+    column, so later per-repository work needs no second shuffle and one huge
+    repository is split over as many tasks as it has buckets.
     """
-    if "landed_at" in raw.columns:
-        first = F.min(F.struct("landed_at", "body"))["body"]
-    else:
-        first = F.min("body")
-    files = raw.groupBy("path").agg(first.alias("body"))
     key = snapshot_key(F.col("path"))
+    landed = ["landed_at"] if "landed_at" in raw.columns else []
+    keyed = raw.select("path", "body", *landed, key["ok"].alias("_ok"),
+                       key["repo_id"].alias("repo_id"), key["time_ms"].alias("time_ms"),
+                       key["time"].alias("time"), key["commit"].alias("commit"))
+    group = ["path", "_ok", "repo_id", "time_ms", "time", "commit"]
+    if spread is not None:
+        # Bad paths have no repository; spread them by path hash instead.
+        keyed = keyed.withColumn(
+            "_spread", F.when(F.col("_ok"), spread).otherwise(F.abs(F.hash("path")) % 1024))
+        n = partitions or shuffle_partitions(raw.sparkSession)
+        keyed = keyed.repartition(n, "repo_id", "_spread")
+        group = ["repo_id", "_spread", "path", "_ok", "time_ms", "time", "commit"]
+    first = F.min(F.struct(*landed, "body"))["body"]
+    files = keyed.groupBy(*group).agg(first.alias("body"))
     parsed = evaluate_once(
         files,
-        _ok=key["ok"], repo_id=key["repo_id"], time_ms=key["time_ms"], time=key["time"],
-        commit=key["commit"],
         _env=F.from_json("body", _ENVELOPE, _STRICT_JSON),
         _trimmed=F.btrim("body", F.lit(_WHITE)))
     is_object = _one_object(F.col("_env"), F.col("_trimmed"))
@@ -85,11 +100,12 @@ def index_snapshots(raw: DataFrame) -> DataFrame:
               .when(~obj, "bad_envelope")
               .when(content.isNull(), "no_content")
               .otherwise("ok"))
+    extra = ["_spread"] if spread is not None else []
     return fields.select(
         "path", "repo_id", "time_ms", "time", "commit",
         F.coalesce(F.when(obj, F.col("_source")), F.lit(UNKNOWN)).alias("source"),
         F.when(obj, F.col("_url")).alias("url"), content.alias("content"),
-        status.alias("envelope_status"),
+        status.alias("envelope_status"), *extra,
     )
 
 
@@ -118,23 +134,25 @@ def _section(raw: Column, parsed: Column) -> tuple[Column, Column]:
     return valid, value
 
 
-def decode_manifests(index: DataFrame) -> DataFrame:
-    """Decode and parse the manifest of every envelope-ok snapshot.
+def decode_snapshots(index: DataFrame) -> DataFrame:
+    """Decode every indexed file; status is the first problem of the file, else ok.
 
-    status is bad_base64, bad_json, bad_dependencies or ok. name is the
-    manifest's string name, else `unknown`. The maps are set for ok rows only.
+    Files whose envelope is not ok keep their envelope status and get no
+    manifest. Columns: path, repo_id, time_ms, time, commit, source, name,
+    status, dependencies, dev_dependencies (plus `_spread` when present).
     """
-    rows = index.filter(F.col("envelope_status") == "ok")
-    b64 = F.regexp_replace(F.col("content"), r"\s", "")
-    decoded = evaluate_once(rows, _b64=b64)
+    env_ok = F.col("envelope_status") == "ok"
+    b64 = F.when(env_ok, F.regexp_replace(F.col("content"), r"\s", ""))
+    decoded = evaluate_once(index.drop("url"), _b64=b64)
     b64_ok = F.col("_b64").rlike(_BASE64_SHAPE) & ((F.length("_b64") % 4) == 0)
     data = F.when(b64_ok, F.try_to_binary(F.col("_b64"), F.lit("base64")))
-    decoded = evaluate_once(decoded, _data=data)
-    text = evaluate_once(decoded, _text=F.make_valid_utf8(F.col("_data").cast("string")))
+    decoded = evaluate_once(decoded.drop("content"), _data=data)
+    text = evaluate_once(decoded.drop("_b64"),
+                         _text=F.make_valid_utf8(F.col("_data").cast("string")))
     parsed = evaluate_once(text, _m=F.from_json("_text", _MANIFEST, _STRICT_JSON),
                            _trimmed=F.btrim("_text", F.lit(_WHITE)))
     sections = evaluate_once(
-        parsed,
+        parsed.drop("_text"),
         _json_ok=_one_object(F.col("_m"), F.col("_trimmed")),
         _name=_json_string(F.col("_m.name")),
         _deps_raw=F.col("_m.dependencies"),
@@ -143,31 +161,41 @@ def decode_manifests(index: DataFrame) -> DataFrame:
         _dev_map=F.from_json(F.col("_m.devDependencies"), "map<string,variant>"))
     dep_ok, deps = _section(F.col("_deps_raw"), F.col("_deps_map"))
     dev_ok, dev = _section(F.col("_dev_raw"), F.col("_dev_map"))
-    checked = evaluate_once(sections, _dep_ok=dep_ok, _dev_ok=dev_ok)
-    status = (F.when(F.col("_data").isNull(), "bad_base64")
+    checked = evaluate_once(sections.drop("_m", "_trimmed"), _dep_ok=dep_ok, _dev_ok=dev_ok)
+    status = (F.when(~env_ok, F.col("envelope_status"))
+              .when(F.col("_data").isNull(), "bad_base64")
               .when(~F.col("_json_ok"), "bad_json")
               .when(~(F.col("_dep_ok") & F.col("_dev_ok")), "bad_dependencies")
               .otherwise("ok"))
     staged = evaluate_once(checked, status=status)
     is_ok = F.col("status") == "ok"
     name = F.coalesce(F.when(F.col("_json_ok"), F.col("_name")), F.lit(UNKNOWN))
+    extra = ["_spread"] if "_spread" in index.columns else []
     return staged.select(
         "path", "repo_id", "time_ms", "time", "commit", "source",
         name.alias("name"), "status",
         F.when(is_ok, deps).alias("dependencies"),
         F.when(is_ok, dev).alias("dev_dependencies"),
+        "envelope_status", *extra,
     )
 
 
-def validate_snapshots(index: DataFrame, manifests: DataFrame | None = None) -> DataFrame:
-    """One status per distinct path: the first problem the file has, else ok."""
-    if manifests is None:
-        manifests = decode_manifests(index)
-    decoded = manifests.select("path", F.col("status").alias("_decoded"))
-    return (index.join(decoded, "path", "left")
-            .select("path", "repo_id", "commit",
-                    F.when(F.col("envelope_status") == "ok", F.col("_decoded"))
-                    .otherwise(F.col("envelope_status")).alias("status")))
+def decode_manifests(index: DataFrame) -> DataFrame:
+    """Decode and parse the manifest of every envelope-ok snapshot.
+
+    status is bad_base64, bad_json, bad_dependencies or ok. name is the
+    manifest's string name, else `unknown`. The maps are set for ok rows only.
+    """
+    return (decode_snapshots(index).filter(F.col("envelope_status") == "ok")
+            .drop("envelope_status", "_spread"))
+
+
+def validate_snapshots(decoded: DataFrame) -> DataFrame:
+    """One status per distinct path: the first problem the file has, else ok.
+
+    Takes the output of `decode_snapshots`.
+    """
+    return decoded.select("path", "repo_id", "commit", "status")
 
 
 def valid_snapshots(manifests: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def snapshot_status_counts(spark, root):
 def build_histories_as_coded(spark, root):
     """Histories with the original job's pairing and commit-id event order."""
     h = ManifestHistory.from_root(spark, root)
-    events, packages = changes.as_coded_events(h.index, h.manifests)
+    events, packages = changes.as_coded_events(h.decoded)
     return documents.build_histories(events, packages, order_by_commit=True)
 
 

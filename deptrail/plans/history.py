@@ -2,23 +2,27 @@
 
 `ManifestHistory` derives, lazily and in order, every table the snapshot jobs
 share: indexed files, decoded manifests, numbered valid snapshots, pairs,
-canonical packages, the change log, spans, merged edges and vertices. Each
-step is a DataFrame, so a job that asks only for the change log plans only
-what it needs; `numbered` is checkpointed once because several branches reuse
-it.
+canonical packages, the change log, spans, merged edges and vertices. Raw
+files are shuffled once, by (repository, commit-time bucket), so a repository
+with a huge history is split over many tasks; decoding happens right after
+that shuffle and its narrow result is checkpointed, because every later table
+reads it.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from deptrail.functions.buckets import bucket_of, time_splits
 from deptrail.functions.names import NULL_KEY, name_key
+from deptrail.functions.paths import snapshot_key
 from deptrail.functions.times import midnight_seconds
 from deptrail.operators import changes, graph, snapshots, usage
-from deptrail.session import work_dir
+from deptrail.operators.sequence import number_and_pair
+from deptrail.session import checkpoint_dir, shuffle_partitions, work_dir
 from deptrail.sources import sinks, tables
 
 # Probe instant of the graph reports: 2016-01-01 00:00:00 UTC.
@@ -35,25 +39,55 @@ class ManifestHistory:
     def from_root(cls, spark: SparkSession, root: str) -> "ManifestHistory":
         return cls(tables.manifest_files(spark, root))
 
+    @cached_property
+    def spread(self) -> Column:
+        """Time bucket of a snapshot, cutting the commit times into equal-count parts."""
+        times = self.raw.select(snapshot_key(F.col("path"))["time_ms"].alias("t"))
+        splits = time_splits(times, "t", shuffle_partitions(self.raw.sparkSession))
+        return bucket_of(F.col("time_ms"), splits)
+
     @cached_property
     def index(self) -> DataFrame:
-        return snapshots.index_snapshots(self.raw)
+        """Indexed files, shuffled once by (repository, time bucket)."""
+        return snapshots.index_snapshots(self.raw, spread=self.spread)
+
+    @cached_property
+    def decoded(self) -> DataFrame:
+        """Every file decoded and classified, without the raw text.
+
+        Checkpointed: it is the one expensive step and every later table reads
+        it. The checkpoint keeps the (repository, time bucket) partitioning.
+        """
+        checkpoint_dir(self.raw.sparkSession)
+        return snapshots.decode_snapshots(self.index).checkpoint(eager=True)
 
     @cached_property
     def manifests(self) -> DataFrame:
-        return snapshots.decode_manifests(self.index)
+        return (self.decoded.filter(F.col("envelope_status") == "ok")
+                .drop("envelope_status", "_spread"))
 
     @cached_property
     def statuses(self) -> DataFrame:
-        return snapshots.validate_snapshots(self.index, self.manifests)
+        return snapshots.validate_snapshots(self.decoded)
 
     @cached_property
-    def numbered(self) -> DataFrame:
-        return changes.numbered_snapshots(self.manifests)
+    def pairs(self) -> DataFrame:
+        """Valid snapshots numbered per repository, each with the valid one before it.
+
+        Adds seq, prev_commit, prev_deps and package (the name of the
+        repository's first valid snapshot), without shuffling decoded rows.
+        """
+        ok = self.decoded.filter(F.col("status") == "ok").select(
+            "repo_id", "_spread", "time_ms", "time", "commit", "path", "source", "name",
+            snapshots.effective_dependencies(F.col("dependencies"), F.col("dev_dependencies"))
+            .alias("deps"))
+        paired = number_and_pair(ok, ["repo_id"], "_spread", ["time_ms", "commit", "path"],
+                                 carry=["commit", "deps"], first=["name"])
+        return paired.withColumnRenamed("first_name", "package").drop("_spread")
 
     @cached_property
-    def pairs(self) -> DataFrame:
-        return changes.pair_snapshots(self.numbered)
+    def numbered(self) -> DataFrame:
+        return self.pairs.drop("prev_commit", "prev_deps", "package")
 
     @cached_property
     def packages(self) -> DataFrame:
@@ -98,7 +132,7 @@ def _history(spark, root) -> ManifestHistory:
 
 def index_snapshots(spark, root):
     """Key every landed snapshot file by repository, time and commit; lift its envelope."""
-    return _history(spark, root).index
+    return snapshots.index_snapshots(tables.manifest_files(spark, root))
 
 
 def decode_manifests(spark, root):
