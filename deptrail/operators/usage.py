@@ -5,9 +5,9 @@ at midnight of day d exactly when first_midnight(valid_from) <= d <
 first_midnight(valid_to). Each edge therefore contributes +1 on one day and -1
 on another; deltas are summed per (library, day) with map-side partial
 aggregation (so a very popular library costs one row per day, not one per
-dependent), every vertex gets a zero row per day, and a running sum over the
-days of each vertex gives the count. A vertex holds at most two rows per day,
-so no task ever sees more than 2 x days rows of one library.
+dependent), and a running sum over each vertex's change days gives its count.
+A vertex holds at most one row per day in the window, so no task ever sees
+more than `days` rows of one library.
 """
 
 from __future__ import annotations
@@ -50,13 +50,19 @@ def day_range(start_date, days_back: int) -> tuple[int, int] | None:
     return last - days_back + 1, last
 
 
-def daily_usage(vertices: DataFrame, edges: DataFrame, start_date, days_back: int = 3,
-                overlapping: bool = False) -> DataFrame:
+def daily_usage(vertices: DataFrame, edges: DataFrame, start_date, days_back: int = 3) -> DataFrame:
     """Counts at 00:00 UTC of `start_date` and the days_back - 1 days before it.
 
-    One row per reported vertex and day, zeros included. With merged edges
-    this is the number of distinct dependents; with `overlapping` spans (the
-    unmerged ranges of the original job) every live range counts.
+    One row per reported vertex and day, zeros included, counting the edges
+    alive into the vertex. With merged edges that is the number of distinct
+    dependents; given the original job's unmerged ranges, overlapping ranges
+    each count.
+
+    Only change points are shuffled: per (library, day) delta sums plus one
+    marker row per vertex on the first day. A running sum over each vertex's
+    change points gives its count from that day until the next change, and
+    the day rows of each such segment are generated after the last shuffle,
+    so the vertices x days output never crosses the network.
     """
     spark = vertices.sparkSession
     days = day_range(start_date, days_back)
@@ -66,24 +72,27 @@ def daily_usage(vertices: DataFrame, edges: DataFrame, start_date, days_back: in
     e = edges.filter(F.col("dst").isNotNull() & (F.col("dst") != NULL_KEY))
     on = F.greatest(first_midnight_at_or_after(F.col("valid_from")), F.lit(first))
     off = F.greatest(first_midnight_at_or_after(F.col("valid_to")), F.lit(first))
-    deltas = (e.select(F.col("dst").alias("key"), on.alias("day"), F.lit(1).alias("delta"))
-              .unionByName(e.filter(F.col("valid_to").isNotNull())
-                           .select(F.col("dst").alias("key"), off.alias("day"),
-                                   F.lit(-1).alias("delta")))
-              .filter(F.col("day") <= last)
-              .groupBy("key", "day").agg(F.sum("delta").alias("delta"))
-              .select("key", "day", "delta", F.lit(None).cast("string").alias("name")))
-    calendar = (reported_vertices(vertices)
-                .select("key", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"),
-                        F.lit(0).cast("bigint").alias("delta"), "name"))
-    w = (Window.partitionBy("key").orderBy("day")
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = calendar.unionByName(deltas).select(
-        "key", "day", "name", F.sum("delta").over(w).alias("usage_count"))
-    return (counted.filter(F.col("name").isNotNull())
+    no_name = F.lit(None).cast("string").alias("name")
+    changes = (e.select(F.col("dst").alias("key"), on.alias("day"), F.lit(1).alias("delta"), no_name)
+               .unionByName(e.filter(F.col("valid_to").isNotNull())
+                            .select(F.col("dst").alias("key"), off.alias("day"),
+                                    F.lit(-1).alias("delta"), no_name))
+               .filter(F.col("day") <= last)
+               .unionByName(reported_vertices(vertices).select(
+                   "key", F.lit(first).alias("day"), F.lit(0).alias("delta"), "name"))
+               .groupBy("key", "day").agg(F.sum("delta").alias("delta"),
+                                          F.max("name").alias("name")))
+    w = Window.partitionBy("key").orderBy("day")
+    segments = changes.select(
+        "key", "day",
+        F.max("name").over(Window.partitionBy("key")).alias("name"),
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("usage_count"),
+        F.coalesce(F.lead("day").over(w) - 1, F.lit(last)).alias("_until"))
+    return (segments.filter(F.col("name").isNotNull())
             .select(F.col("name").alias("package_id"),
-                    F.date_from_unix_date("day").alias("usage_date"),
-                    F.col("usage_count").cast("int").alias("usage_count")))
+                    F.explode(F.sequence("day", "_until")).alias("_d"),
+                    F.col("usage_count").cast("int").alias("usage_count"))
+            .select("package_id", F.date_from_unix_date("_d").alias("usage_date"), "usage_count"))
 
 
 def backfill_start(usage: DataFrame, today) -> dt.date:

@@ -173,4 +173,4 @@ def daily_usage_as_coded(spark, root, start_date=SERIES_END, days_back: int = SE
                          "valid_from", "valid_to")
     vertices = graph.package_vertices(hist.select(F.col("name").alias("package")),
                                       flat.select("dependency"))
-    return usage.daily_usage(vertices, keyed, start_date, days_back, overlapping=True)
+    return usage.daily_usage(vertices, keyed, start_date, days_back)

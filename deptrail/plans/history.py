@@ -273,9 +273,17 @@ def daily_usage(spark, root, start_date: str = "2016-12-31", days_back: int = 36
     return _history(spark, root).daily(start_date, days_back)
 
 
-def snapshot_usage_daily(spark, root, start_date: str = "2016-12-31", days_back: int = 30):
-    """Daily counts for the 30 days ending start_date, straight from snapshot files."""
-    return _history(spark, root).daily(start_date, days_back)
+def snapshot_usage_daily(spark, root, start_date: str = "2016-12-31", days_back: int = 30,
+                         output_dir: str | None = None):
+    """Daily counts for the 30 days ending start_date, straight from snapshot files.
+
+    With `output_dir`, the counts are also written there partitioned by
+    usage_date; a rerun replaces exactly the days it computes.
+    """
+    out = _history(spark, root).daily(start_date, days_back)
+    if output_dir:
+        sinks.write_usage_files(out, output_dir)
+    return out
 
 
 # Reports over the latest snapshots and the change log ----------------------

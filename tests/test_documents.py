@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deptrail import schemas
 from deptrail.operators import documents
 from deptrail.plans import histories
-from deptrail.sources import sinks
+from deptrail.sources import sinks, tables
 
 
 def doc(name, source, deps):
@@ -90,3 +90,24 @@ def test_written_histories_read_back_unchanged(spark, data_dir, tmp_path):
         sorted(map(str, built.collect()))
     names = [r.name for r in built.collect()]
     assert len(names) == len(set(names))
+
+
+def test_usage_files_rewrite_days_and_backfill_appends(spark, data_dir, tmp_path):
+    from deptrail.plans import history as snapshot_jobs
+    root = os.path.join(data_dir, "odd")
+    folder = str(tmp_path / "usage")
+    first = snapshot_jobs.snapshot_usage_daily(spark, root, output_dir=folder)
+    snapshot_jobs.snapshot_usage_daily(spark, root, output_dir=folder)
+    stored = sinks.read_usage_files(spark, folder)
+    assert sorted(map(str, stored.select("package_id", "usage_date", "usage_count").collect())) == \
+        sorted(map(str, first.collect()))
+    # Two backfills extend the series 60 days into the past without repeating a key.
+    store_dir = str(tmp_path / "store")
+    sinks.append_usage_files(tables.usage_store(spark, root), store_dir)
+    one = histories.backfill_usage(spark, root, store_dir=store_dir)
+    two = histories.backfill_usage(spark, root, store_dir=store_dir)
+    d1 = {r.usage_date for r in one.select("usage_date").distinct().collect()}
+    d2 = {r.usage_date for r in two.select("usage_date").distinct().collect()}
+    assert len(d1) == 30 and len(d2) == 30 and max(d2) < min(d1)
+    all_rows = sinks.read_usage_files(spark, store_dir)
+    assert all_rows.count() == all_rows.select("package_id", "usage_date").distinct().count()
