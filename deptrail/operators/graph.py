@@ -8,30 +8,40 @@ names, one per normalised key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deptrail.functions.names import name_key
+from deptrail.operators.sequence import next_in_buckets
 
 # Stands in for an open end while merging spans; `max` would skip a NULL.
 OPEN_END = 9223372036854775807
 
 
 def usage_intervals(events: DataFrame, group=("repo_id", "dependency"),
-                    order=("time", "seq", "commit"), dependent="package") -> DataFrame:
+                    order=("time", "seq", "commit"), dependent="package",
+                    bucket: Column | None = None) -> DataFrame:
     """Spans during which each (repository, dependency) was declared.
 
     Events of a group are taken in `order`; every event other than `removed`
     opens a span that the next event closes (open when it is the last).
     Empty or inverted spans are dropped. Columns: group columns, package,
     version, valid_from, valid_to.
+
+    With `bucket`, a column non-decreasing in the order (a time bucket), a
+    group is processed in pieces so that one long history is not one task.
     """
-    w = Window.partitionBy(*group).orderBy(*order)
     dependent_col = [] if "package" in group else [F.col(dependent).alias("package")]
-    spans = events.select(
-        *group, *dependent_col, "version", "event",
-        F.col("time").alias("valid_from"),
-        F.lead("time").over(w).alias("valid_to"))
+    if bucket is None:
+        w = Window.partitionBy(*group).orderBy(*order)
+        nxt = F.lead("time").over(w)
+        spans = events.select(*group, *dependent_col, "version", "event",
+                              F.col("time").alias("valid_from"), nxt.alias("valid_to"))
+    else:
+        staged = events.withColumn("_bucket", bucket)
+        spans = (next_in_buckets(staged, list(group), "_bucket", list(order), carry=["time"])
+                 .select(*group, *dependent_col, "version", "event",
+                         F.col("time").alias("valid_from"), F.col("next_time").alias("valid_to")))
     return (spans.filter((F.col("event") != "removed")
                          & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
             .drop("event"))

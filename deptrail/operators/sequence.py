@@ -111,3 +111,28 @@ def number_and_pair(df: DataFrame, keys: list[str], bucket: str, order: list[str
         *[F.when(head, F.col("_prev_last")[c]).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
           for c in carry],
         *[F.col("_group_first")[c].alias(f"first_{c}") for c in first])
+
+
+def next_in_buckets(df: DataFrame, keys: list[str], bucket: str, order: list[str],
+                    carry: list[str]) -> DataFrame:
+    """Attach `next_<c>` for each column in `carry`: its value in the group's next row.
+
+    `bucket` must be non-decreasing in `order` within a group. Inside a
+    (group, bucket) piece the next row comes from `lead`; the last row of a
+    piece takes the first row of the group's next non-empty piece, from a
+    table with one row per piece. NULL for the group's last row.
+    """
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    local = df.select("*", F.lead(F.lit(True)).over(w).isNull().alias("_tail"),
+                      *[F.lead(c).over(w).alias(f"_lead_{c}") for c in carry])
+    ordering = F.struct(*[F.col(c) for c in order])
+    pieces = local.groupBy(*keys, bucket).agg(
+        F.min_by(F.struct(*[F.col(c) for c in carry]), ordering).alias("_first"))
+    following = pieces.select(
+        *keys, bucket,
+        F.lead("_first").over(Window.partitionBy(*keys).orderBy(bucket)).alias("_next_first"))
+    joined = local.join(following, [*keys, bucket])
+    return joined.select(
+        *df.columns,
+        *[F.when(F.col("_tail"), F.col("_next_first")[c]).otherwise(F.col(f"_lead_{c}"))
+          .alias(f"next_{c}") for c in carry])

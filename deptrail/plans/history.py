@@ -40,11 +40,15 @@ class ManifestHistory:
         return cls(tables.manifest_files(spark, root))
 
     @cached_property
-    def spread(self) -> Column:
-        """Time bucket of a snapshot, cutting the commit times into equal-count parts."""
+    def splits(self) -> list[int]:
+        """Commit times (epoch ms) cutting the snapshots into equal-count buckets."""
         times = self.raw.select(snapshot_key(F.col("path"))["time_ms"].alias("t"))
-        splits = time_splits(times, "t", shuffle_partitions(self.raw.sparkSession))
-        return bucket_of(F.col("time_ms"), splits)
+        return time_splits(times, "t", shuffle_partitions(self.raw.sparkSession))
+
+    @cached_property
+    def spread(self) -> Column:
+        """Time bucket of a snapshot."""
+        return bucket_of(F.col("time_ms"), self.splits)
 
     @cached_property
     def index(self) -> DataFrame:
@@ -99,7 +103,8 @@ class ManifestHistory:
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return graph.usage_intervals(self.events)
+        """Spans per (repository, dependency), split by the same time buckets as snapshots."""
+        return graph.usage_intervals(self.events, bucket=bucket_of(F.col("time") * 1000, self.splits))
 
     @cached_property
     def edges(self) -> DataFrame:

@@ -58,3 +58,20 @@ def test_bucket_of_is_monotone(spark):
     df = spark.range(-2, 40).withColumn("b", bucket_of(F.col("id"), sorted(set(splits))))
     got = [r.b for r in df.orderBy("id").collect()]
     assert got == sorted(got) and got[0] == 0 and got[-1] == 3
+
+
+def test_next_in_buckets_matches_sorting(spark):
+    from deptrail.operators.sequence import next_in_buckets
+    data = rows(5)
+    df = spark.createDataFrame(data, "g string, t int, c string, v double")
+    df = df.withColumn("_b", bucket_of(F.col("t"), time_splits(df, "t", 6)))
+    got = {(r.g, r.c): r.next_c for r in next_in_buckets(df, ["g"], "_b", ["t", "c"], ["c"]).collect()}
+    want = {}
+    by_group = {}
+    for g, t, c, v in data:
+        by_group.setdefault(g, []).append((t, c))
+    for g, items in by_group.items():
+        items.sort()
+        for i, (t, c) in enumerate(items):
+            want[(g, c)] = items[i + 1][1] if i + 1 < len(items) else None
+    assert got == want
