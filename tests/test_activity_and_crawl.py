@@ -117,3 +117,57 @@ def test_crawl_plan(spark, data_dir):
             if repo.lower() in requested and (repo, c) not in landed}
     got = {(r.repo_id, r.commit): r.time_ms for r in crawl.crawl_plan(spark, root).collect()}
     assert got == want
+
+
+def test_scan_commits(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    want = {}
+    for r in tables.commit_listings(spark, root).collect():
+        repo = "/".join(r.path.split("/")[:2])
+        t = instant(r.commit.committer.date if r.commit and r.commit.committer else None)
+        ms = None if t is None else int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1000)
+        old = want.get((repo, r.sha))
+        if old is None:
+            want[(repo, r.sha)] = [ms, 1]
+        else:
+            old[0] = ms if old[0] is None else (old[0] if ms is None else min(old[0], ms))
+            old[1] += 1
+    got = {(r.repo_id, r.commit): [r.time_ms, r.listings]
+           for r in crawl.scan_commits(spark, root).collect()}
+    assert got == want
+
+
+def test_refresh_repositories(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    stored = {r.path: r for r in tables.repositories(spark, root).collect()}
+    latest = {}
+    for f in tables.repository_fetches(spark, root).collect():
+        status = (f.meta.status or "") if f.meta else ""
+        etag = f.meta.etag if f.meta else None
+        k = (f.fetched_at, status.startswith("200"), etag or "")
+        if f.path not in latest or k > latest[f.path][0]:
+            latest[f.path] = (k, f)
+    want = {}
+    for path in set(stored) | set(latest):
+        s = stored.get(path)
+        f = latest.get(path, (None, None))[1]
+        status = (f.meta.status or "") if f is not None and f.meta else ""
+        if s is not None:
+            if f is None or status.startswith("304") or not status.startswith("200") \
+                    or (s.meta.etag if s.meta else None) == (f.meta.etag if f.meta else None):
+                want[path] = ("kept", s.id)
+            else:
+                want[path] = ("replaced", f.id)
+        elif status.startswith("200"):
+            want[path] = ("inserted", f.id)
+    got = {r.path: (r.action, r.id) for r in crawl.refresh_repositories(spark, root).collect()}
+    assert got == want
+
+
+def test_commit_snapshot_coverage_adds_up(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    rows = crawl.commit_snapshot_coverage(spark, root).collect()
+    assert rows
+    for r in rows:
+        assert r.listed == r.landed + r.missing
+        assert 0 <= r.valid <= r.landed <= r.listed
