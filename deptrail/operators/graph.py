@@ -47,27 +47,66 @@ def usage_intervals(events: DataFrame, group=("repo_id", "dependency"),
             .drop("event"))
 
 
-def stitch_edges(intervals: DataFrame, src: str = "package", dst: str = "dependency") -> DataFrame:
+def merge_spans(spans: DataFrame, keys: list[str], bucket: Column | None = None) -> DataFrame:
+    """Merge overlapping or touching spans per group of `keys` into maximal spans.
+
+    Input columns: keys, valid_from, valid_to (NULL is open). An open end
+    absorbs everything after its start. Gaps and islands: a span starts an
+    island when no earlier span of the group reaches its start; an island is
+    then named by its first start and collapsed.
+
+    With `bucket` (non-decreasing in valid_from), a group is handled in pieces:
+    each piece learns from a one-row-per-piece table how far earlier pieces
+    reach and which island they leave open, so one long group is not one task.
+    """
+    s = spans.select(*keys, "valid_from",
+                     F.coalesce("valid_to", F.lit(OPEN_END)).alias("_to"))
+    if bucket is None:
+        w = Window.partitionBy(*keys).orderBy("valid_from", "_to")
+        reach = F.max("_to").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        marked = s.select("*", F.when(reach.isNull() | (reach < F.col("valid_from")),
+                                      F.col("valid_from")).alias("_sv"))
+        island = F.max("_sv").over(w.rowsBetween(Window.unboundedPreceding, 0))
+        named = marked.select(*keys, "valid_from", "_to", island.alias("_island"))
+    else:
+        s = s.withColumn("_b", bucket)
+        w = Window.partitionBy(*keys, "_b").orderBy("valid_from", "_to")
+        upto = w.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        r1 = s.select("*", F.max("_to").over(upto).alias("_reach_here"))
+        reach_before = (r1.groupBy(*keys, "_b").agg(F.max("_to").alias("_m"))
+                        .select(*keys, "_b", F.max("_m").over(earlier).alias("_reach_before")))
+        r2 = r1.join(reach_before, [*keys, "_b"])
+        reach = F.greatest("_reach_here", "_reach_before")
+        r2 = r2.select(*keys, "_b", "valid_from", "_to",
+                       F.when(reach.isNull() | (reach < F.col("valid_from")),
+                              F.col("valid_from")).alias("_sv"))
+        r3 = r2.select("*", F.max("_sv").over(w.rowsBetween(Window.unboundedPreceding, 0))
+                       .alias("_island_here"))
+        open_before = (r3.groupBy(*keys, "_b").agg(F.max("_sv").alias("_m"))
+                       .select(*keys, "_b", F.max("_m").over(earlier).alias("_island_before")))
+        named = (r3.join(open_before, [*keys, "_b"])
+                 .select(*keys, "valid_from", "_to",
+                         F.coalesce("_island_here", "_island_before").alias("_island")))
+    merged = named.groupBy(*keys, "_island").agg(
+        F.min("valid_from").alias("valid_from"), F.max("_to").alias("_to"))
+    return merged.select(*keys, "valid_from",
+                         F.when(F.col("_to") != OPEN_END, F.col("_to")).alias("valid_to"))
+
+
+def stitch_edges(intervals: DataFrame, src: str = "package", dst: str = "dependency",
+                 bucket: Column | None = None) -> DataFrame:
     """Merge overlapping or touching spans per (src key, dst key) into edges.
 
     Identical spans (forks copy a repository's history) are dropped before the
     shuffle. Columns: src, dst, valid_from, valid_to (NULL when open).
+    `bucket`, a column of valid_from, splits long groups as in `merge_spans`.
     """
     spans = (intervals.select(name_key(src).alias("src"), name_key(dst).alias("dst"),
-                              "valid_from",
-                              F.coalesce("valid_to", F.lit(OPEN_END)).alias("_to"))
+                              "valid_from", "valid_to")
              .filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
              .distinct())
-    w = Window.partitionBy("src", "dst").orderBy("valid_from", "_to")
-    reach = F.max("_to").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(reach.isNull() | (reach < F.col("valid_from")), 1).otherwise(0)
-    marked = spans.select("*", starts.alias("_start"))
-    islands = marked.select(
-        "*", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_island"))
-    merged = islands.groupBy("src", "dst", "_island").agg(
-        F.min("valid_from").alias("valid_from"), F.max("_to").alias("_to"))
-    return merged.select("src", "dst", "valid_from",
-                         F.when(F.col("_to") != OPEN_END, F.col("_to")).alias("valid_to"))
+    return merge_spans(spans, ["src", "dst"], bucket)
 
 
 def package_vertices(packages: DataFrame, events: DataFrame,

@@ -101,14 +101,18 @@ class ManifestHistory:
     def events(self) -> DataFrame:
         return changes.dependency_events(self.pairs, self.packages)
 
+    def time_bucket(self, seconds: str) -> Column:
+        """The snapshot time bucket of an epoch-seconds column."""
+        return bucket_of(F.col(seconds) * 1000, self.splits)
+
     @cached_property
     def intervals(self) -> DataFrame:
         """Spans per (repository, dependency), split by the same time buckets as snapshots."""
-        return graph.usage_intervals(self.events, bucket=bucket_of(F.col("time") * 1000, self.splits))
+        return graph.usage_intervals(self.events, bucket=self.time_bucket("time"))
 
     @cached_property
     def edges(self) -> DataFrame:
-        return graph.stitch_edges(self.intervals)
+        return graph.stitch_edges(self.intervals, bucket=self.time_bucket("valid_from"))
 
     @cached_property
     def vertices(self) -> DataFrame:
@@ -334,28 +338,15 @@ def dependency_churn_monthly(spark, root):
 
 def dependency_lifetimes(spark, root):
     """Per library: merged spans in repositories, open ones, mean closed lifetime in days."""
-    spans = _merge_exact(_history(spark, root).intervals)
+    h = _history(spark, root)
+    spans = graph.merge_spans(h.intervals.select("repo_id", "dependency", "valid_from", "valid_to"),
+                              ["repo_id", "dependency"], h.time_bucket("valid_from"))
     return spans.groupBy("dependency").agg(
         F.count(F.lit(1)).alias("spans"),
         F.count_if(F.col("valid_to").isNull()).alias("open_spans"),
         F.avg((F.col("valid_to") - F.col("valid_from")) / 86400.0).alias("mean_days"))
 
 
-def _merge_exact(iv: DataFrame) -> DataFrame:
-    """Merge touching spans per exact (repo_id, dependency)."""
-    spans = iv.select("repo_id", "dependency", "valid_from",
-                      F.coalesce("valid_to", F.lit(graph.OPEN_END)).alias("_to"))
-    w = Window.partitionBy("repo_id", "dependency").orderBy("valid_from", "_to")
-    reach = F.max("_to").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    marked = spans.select("*", F.when(reach.isNull() | (reach < F.col("valid_from")), 1)
-                          .otherwise(0).alias("_s"))
-    isl = marked.select("*", F.sum("_s").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_i"))
-    m = isl.groupBy("repo_id", "dependency", "_i").agg(
-        F.min("valid_from").alias("valid_from"), F.max("_to").alias("_to"))
-    return m.select("repo_id", "dependency", "valid_from",
-                    F.when(F.col("_to") != graph.OPEN_END, F.col("_to")).alias("valid_to"))
-
-
 def library_first_adoption(spark, root):
     """Per library key: first declaration time, by which repository, and adopters."""
     ev = _history(spark, root).events.filter(F.col("event") == "new")

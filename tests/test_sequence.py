@@ -75,3 +75,34 @@ def test_next_in_buckets_matches_sorting(spark):
         for i, (t, c) in enumerate(items):
             want[(g, c)] = items[i + 1][1] if i + 1 < len(items) else None
     assert got == want
+
+
+def _union(spans):
+    out = []
+    for a, b in sorted(spans, key=lambda x: (x[0], float("inf") if x[1] is None else x[1])):
+        bb = float("inf") if b is None else b
+        if out and a <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], bb)
+        else:
+            out.append([a, bb])
+    return sorted((a, None if b == float("inf") else b) for a, b in out)
+
+
+def test_merge_spans_in_buckets_matches_union(spark):
+    from deptrail.operators.graph import merge_spans
+    rnd = random.Random(3)
+    data = []
+    for g, n in (("hot", 300), ("x", 4), ("y", 1)):
+        for _ in range(n):
+            a = rnd.randint(0, 500)
+            b = None if rnd.random() < 0.02 else a + rnd.randint(0, 12)
+            data.append((g, a, b))
+    df = spark.createDataFrame(data, "g string, valid_from bigint, valid_to bigint")
+    splits = time_splits(df, "valid_from", 7)
+    for bucket in (None, bucket_of(F.col("valid_from"), splits)):
+        got = {}
+        for r in merge_spans(df, ["g"], bucket).collect():
+            got.setdefault(r.g, []).append((r.valid_from, r.valid_to))
+        for g in got:
+            assert sorted(got[g], key=lambda x: (x[0], x[1] is None, x[1] or 0)) == \
+                _union([(a, b) for gg, a, b in data if gg == g])
