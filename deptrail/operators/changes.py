@@ -63,8 +63,10 @@ def dependency_events(pairs: DataFrame, packages: DataFrame | None = None) -> Da
     diff = F.map_zip_with(prev, F.col("deps"),
                           lambda k, p, c: F.struct(p.alias("old"), c.alias("new")))
     named = "package" in pairs.columns
+    # A time bucket carried by the pairs travels with each event.
+    extra = ["_spread"] if "_spread" in pairs.columns else []
     rows = (pairs.select("repo_id", "seq", "time", "commit", "source",
-                         *(["package"] if named else []),
+                         *(["package"] if named else []), *extra,
                          F.explode(diff).alias("dependency", "_d"))
             .filter(~F.col("_d.old").eqNullSafe(F.col("_d.new"))))
     event = (F.when(F.col("_d.old").isNull(), "new")
@@ -72,11 +74,11 @@ def dependency_events(pairs: DataFrame, packages: DataFrame | None = None) -> Da
              .otherwise("updated"))
     version = F.coalesce(F.col("_d.new"), F.col("_d.old"))
     rows = rows.select("repo_id", "seq", "time", "commit", "source", "dependency",
-                       *(["package"] if named else []),
+                       *(["package"] if named else []), *extra,
                        version.alias("version"), event.alias("event"))
     if not named:
         rows = rows.join(packages.select("repo_id", "package"), "repo_id")
-    return rows.select(*EVENT_COLUMNS)
+    return rows.select(*EVENT_COLUMNS, *extra)
 
 
 def initial_dependencies(events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ names, one per normalised key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deptrail.functions.names import name_key
@@ -20,7 +20,7 @@ OPEN_END = 9223372036854775807
 
 def usage_intervals(events: DataFrame, group=("repo_id", "dependency"),
                     order=("time", "seq", "commit"), dependent="package",
-                    bucket: Column | None = None) -> DataFrame:
+                    bucket: str | None = None) -> DataFrame:
     """Spans during which each (repository, dependency) was declared.
 
     Events of a group are taken in `order`; every event other than `removed`
@@ -28,8 +28,9 @@ def usage_intervals(events: DataFrame, group=("repo_id", "dependency"),
     Empty or inverted spans are dropped. Columns: group columns, package,
     version, valid_from, valid_to.
 
-    With `bucket`, a column non-decreasing in the order (a time bucket), a
-    group is processed in pieces so that one long history is not one task.
+    With `bucket`, the name of a column non-decreasing in the order (a time
+    bucket), a group is processed in pieces so that one long history is not
+    one task; each span keeps the bucket of the event that opened it.
     """
     dependent_col = [] if "package" in group else [F.col(dependent).alias("package")]
     if bucket is None:
@@ -38,16 +39,15 @@ def usage_intervals(events: DataFrame, group=("repo_id", "dependency"),
         spans = events.select(*group, *dependent_col, "version", "event",
                               F.col("time").alias("valid_from"), nxt.alias("valid_to"))
     else:
-        staged = events.withColumn("_bucket", bucket)
-        spans = (next_in_buckets(staged, list(group), "_bucket", list(order), carry=["time"])
-                 .select(*group, *dependent_col, "version", "event",
+        spans = (next_in_buckets(events, list(group), bucket, list(order), carry=["time"])
+                 .select(*group, *dependent_col, "version", "event", bucket,
                          F.col("time").alias("valid_from"), F.col("next_time").alias("valid_to")))
     return (spans.filter((F.col("event") != "removed")
                          & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
             .drop("event"))
 
 
-def merge_spans(spans: DataFrame, keys: list[str], bucket: Column | None = None) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: list[str], bucket: str | None = None) -> DataFrame:
     """Merge overlapping or touching spans per group of `keys` into maximal spans.
 
     Input columns: keys, valid_from, valid_to (NULL is open). An open end
@@ -55,12 +55,15 @@ def merge_spans(spans: DataFrame, keys: list[str], bucket: Column | None = None)
     island when no earlier span of the group reaches its start; an island is
     then named by its first start and collapsed.
 
-    With `bucket` (non-decreasing in valid_from), a group is handled in pieces:
+    With `bucket`, the name of a column non-decreasing in valid_from (spans
+    with equal starts always merge, so ties may fall in any bucket), a group
+    is handled in pieces:
     each piece learns from a one-row-per-piece table how far earlier pieces
     reach and which island they leave open, so one long group is not one task.
     """
     s = spans.select(*keys, "valid_from",
-                     F.coalesce("valid_to", F.lit(OPEN_END)).alias("_to"))
+                     F.coalesce("valid_to", F.lit(OPEN_END)).alias("_to"),
+                     *([F.col(bucket).alias("_b")] if bucket is not None else []))
     if bucket is None:
         w = Window.partitionBy(*keys).orderBy("valid_from", "_to")
         reach = F.max("_to").over(w.rowsBetween(Window.unboundedPreceding, -1))
@@ -69,7 +72,6 @@ def merge_spans(spans: DataFrame, keys: list[str], bucket: Column | None = None)
         island = F.max("_sv").over(w.rowsBetween(Window.unboundedPreceding, 0))
         named = marked.select(*keys, "valid_from", "_to", island.alias("_island"))
     else:
-        s = s.withColumn("_b", bucket)
         w = Window.partitionBy(*keys, "_b").orderBy("valid_from", "_to")
         upto = w.rowsBetween(Window.unboundedPreceding, -1)
         earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -95,15 +97,16 @@ def merge_spans(spans: DataFrame, keys: list[str], bucket: Column | None = None)
 
 
 def stitch_edges(intervals: DataFrame, src: str = "package", dst: str = "dependency",
-                 bucket: Column | None = None) -> DataFrame:
+                 bucket: str | None = None) -> DataFrame:
     """Merge overlapping or touching spans per (src key, dst key) into edges.
 
     Identical spans (forks copy a repository's history) are dropped before the
     shuffle. Columns: src, dst, valid_from, valid_to (NULL when open).
-    `bucket`, a column of valid_from, splits long groups as in `merge_spans`.
+    `bucket`, a column non-decreasing in valid_from, splits long groups as in
+    `merge_spans`.
     """
     spans = (intervals.select(name_key(src).alias("src"), name_key(dst).alias("dst"),
-                              "valid_from", "valid_to")
+                              "valid_from", "valid_to", *([bucket] if bucket else []))
              .filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
              .distinct())
     return merge_spans(spans, ["src", "dst"], bucket)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from deptrail.functions.names import UNKNOWN
 from deptrail.functions.once import evaluate_once
 from deptrail.functions.paths import snapshot_key
-from deptrail.session import shuffle_partitions
 
 # Classification of a landed file, in the order the checks apply.
 STATUSES = ["bad_path", "deleted", "bad_envelope", "no_content",
@@ -77,8 +76,10 @@ def index_snapshots(raw: DataFrame, spread: Column | None = None,
         # Bad paths have no repository; spread them by path hash instead.
         keyed = keyed.withColumn(
             "_spread", F.when(F.col("_ok"), spread).otherwise(F.abs(F.hash("path")) % 1024))
-        n = partitions or shuffle_partitions(raw.sparkSession)
-        keyed = keyed.repartition(n, "repo_id", "_spread")
+        # Without a fixed count, adaptive execution may merge small partitions
+        # while keeping the (repo_id, _spread) clustering later steps rely on.
+        keyed = (keyed.repartition(partitions, "repo_id", "_spread") if partitions
+                 else keyed.repartition("repo_id", "_spread"))
         group = ["repo_id", "_spread", "path", "_ok", "time_ms", "time", "commit"]
     first = F.min(F.struct(*landed, "body"))["body"]
     files = keyed.groupBy(*group).agg(first.alias("body"))

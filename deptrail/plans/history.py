@@ -87,32 +87,41 @@ class ManifestHistory:
             .alias("deps"))
         paired = number_and_pair(ok, ["repo_id"], "_spread", ["time_ms", "commit", "path"],
                                  carry=["commit", "deps"], first=["name"])
-        return paired.withColumnRenamed("first_name", "package").drop("_spread")
+        return paired.withColumnRenamed("first_name", "package")
 
     @cached_property
     def numbered(self) -> DataFrame:
-        return self.pairs.drop("prev_commit", "prev_deps", "package")
+        return self.pairs.drop("prev_commit", "prev_deps", "package", "_spread")
 
     @cached_property
     def packages(self) -> DataFrame:
         return changes.canonical_packages(self.numbered)
 
     @cached_property
-    def events(self) -> DataFrame:
+    def _events(self) -> DataFrame:
+        """The change log with each event's snapshot time bucket (`_spread`)."""
         return changes.dependency_events(self.pairs, self.packages)
 
-    def time_bucket(self, seconds: str) -> Column:
-        """The snapshot time bucket of an epoch-seconds column."""
-        return bucket_of(F.col(seconds) * 1000, self.splits)
+    @cached_property
+    def events(self) -> DataFrame:
+        return self._events.drop("_spread")
+
+    @cached_property
+    def _intervals(self) -> DataFrame:
+        """Spans per (repository, dependency), in the snapshots' time buckets.
+
+        A span keeps the bucket of the snapshot that opened it; that bucket
+        never decreases along a group's order, which is all the pieces need.
+        """
+        return graph.usage_intervals(self._events, bucket="_spread")
 
     @cached_property
     def intervals(self) -> DataFrame:
-        """Spans per (repository, dependency), split by the same time buckets as snapshots."""
-        return graph.usage_intervals(self.events, bucket=self.time_bucket("time"))
+        return self._intervals.drop("_spread")
 
     @cached_property
     def edges(self) -> DataFrame:
-        return graph.stitch_edges(self.intervals, bucket=self.time_bucket("valid_from"))
+        return graph.stitch_edges(self._intervals, bucket="_spread")
 
     @cached_property
     def vertices(self) -> DataFrame:
@@ -339,8 +348,7 @@ def dependency_churn_monthly(spark, root):
 def dependency_lifetimes(spark, root):
     """Per library: merged spans in repositories, open ones, mean closed lifetime in days."""
     h = _history(spark, root)
-    spans = graph.merge_spans(h.intervals.select("repo_id", "dependency", "valid_from", "valid_to"),
-                              ["repo_id", "dependency"], h.time_bucket("valid_from"))
+    spans = graph.merge_spans(h._intervals, ["repo_id", "dependency"], "_spread")
     return spans.groupBy("dependency").agg(
         F.count(F.lit(1)).alias("spans"),
         F.count_if(F.col("valid_to").isNull()).alias("open_spans"),

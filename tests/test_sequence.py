@@ -99,7 +99,8 @@ def test_merge_spans_in_buckets_matches_union(spark):
             data.append((g, a, b))
     df = spark.createDataFrame(data, "g string, valid_from bigint, valid_to bigint")
     splits = time_splits(df, "valid_from", 7)
-    for bucket in (None, bucket_of(F.col("valid_from"), splits)):
+    df = df.withColumn("_b", bucket_of(F.col("valid_from"), splits))
+    for bucket in (None, "_b"):
         got = {}
         for r in merge_spans(df, ["g"], bucket).collect():
             got.setdefault(r.g, []).append((r.valid_from, r.valid_to))
