@@ -158,19 +158,25 @@ def edge_triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def graph_stats(packages: DataFrame, vertices: DataFrame, edges: DataFrame,
                 events: DataFrame, t: int) -> DataFrame:
     """One row: repositories, packages, vertices, edges, live edges at t, events."""
-    p = packages.agg(F.count(F.lit(1)).alias("repositories"),
-                     F.count_distinct("package").alias("packages"))
-    v = vertices.agg(F.count(F.lit(1)).alias("vertices"))
-    e = edges.agg(F.count(F.lit(1)).alias("edges"),
-                  F.count_if((F.col("valid_from") <= t)
-                             & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
-                  .alias("live_edges"))
-    n = events.agg(F.count(F.lit(1)).alias("events"))
-    # Each side is a single-row global aggregate, so this pairs four rows.
-    one = F.lit(1)
-    return (p.withColumn("_k", one).join(v.withColumn("_k", one), "_k")
-            .join(e.withColumn("_k", one), "_k").join(n.withColumn("_k", one), "_k")
-            .select("repositories", "packages", "vertices", "edges", "live_edges", "events"))
+    live = ((F.col("valid_from") <= t)
+            & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
+    # Each table contributes (statistic, value) rows from its own global
+    # aggregate; one final aggregate over those few rows lays them side by side.
+    parts = [
+        packages.agg(F.count(F.lit(1)).alias("repositories"),
+                     F.count_distinct("package").alias("packages")),
+        vertices.agg(F.count(F.lit(1)).alias("vertices")),
+        edges.agg(F.count(F.lit(1)).alias("edges"), F.count_if(live).alias("live_edges")),
+        events.agg(F.count(F.lit(1)).alias("events")),
+    ]
+    stats = None
+    for part in parts:
+        rows = part.select(F.explode(F.map_from_arrays(
+            F.array(*[F.lit(c) for c in part.columns]),
+            F.array(*[F.col(c).cast("long") for c in part.columns]))).alias("stat", "value"))
+        stats = rows if stats is None else stats.unionByName(rows)
+    names = ["repositories", "packages", "vertices", "edges", "live_edges", "events"]
+    return stats.agg(*[F.max(F.when(F.col("stat") == n, F.col("value"))).alias(n) for n in names])
 
 
 def pairwise_ranges(flat: DataFrame, group=("package", "dependency"), order=("seq",)) -> DataFrame:

@@ -176,3 +176,18 @@ def test_package_renames_and_fork_groups(spark, model):
     got = {r.package: (list(r.repos), r.n_repos, r.shared_commits)
            for r in jobs.fork_groups(spark, root).collect()}
     assert got == want
+
+
+def test_graph_stats(spark, model):
+    root, _, evs, packages, edges, verts = model
+    got = jobs.graph_stats(spark, root)
+    assert [f.dataType.simpleString() for f in got.schema.fields] == ["bigint"] * 6
+    [row] = got.collect()
+    assert row.asDict() == {
+        "repositories": len(packages),
+        "packages": len(set(packages.values())),
+        "vertices": len(verts),
+        "edges": len(edges),
+        "live_edges": len(live(edges)),
+        "events": len(evs),
+    }
