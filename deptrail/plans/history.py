@@ -99,8 +99,15 @@ class ManifestHistory:
 
     @cached_property
     def _events(self) -> DataFrame:
-        """The change log with each event's snapshot time bucket (`_spread`)."""
-        return changes.dependency_events(self.pairs, self.packages)
+        """The change log with each event's snapshot time bucket (`_spread`).
+
+        Checkpointed: spans, edges, vertices and the reports all read it, and
+        each of their branches would otherwise redo the pairing window and the
+        dependency-map diff. It holds only changes, so it is far smaller than
+        the paired snapshots it comes from.
+        """
+        checkpoint_dir(self.raw.sparkSession)
+        return changes.dependency_events(self.pairs, self.packages).checkpoint(eager=True)
 
     @cached_property
     def events(self) -> DataFrame:
@@ -112,8 +119,10 @@ class ManifestHistory:
 
         A span keeps the bucket of the snapshot that opened it; that bucket
         never decreases along a group's order, which is all the pieces need.
+        Checkpointed because merging spans reads them in four branches.
         """
-        return graph.usage_intervals(self._events, bucket="_spread")
+        checkpoint_dir(self.raw.sparkSession)
+        return graph.usage_intervals(self._events, bucket="_spread").checkpoint(eager=True)
 
     @cached_property
     def intervals(self) -> DataFrame:
