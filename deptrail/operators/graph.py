@@ -97,19 +97,20 @@ def merge_spans(spans: DataFrame, keys: list[str], bucket: str | None = None) ->
 
 
 def stitch_edges(intervals: DataFrame, src: str = "package", dst: str = "dependency",
-                 bucket: str | None = None) -> DataFrame:
+                 bucket: str | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """Merge overlapping or touching spans per (src key, dst key) into edges.
 
     Identical spans (forks copy a repository's history) are dropped before the
     shuffle. Columns: src, dst, valid_from, valid_to (NULL when open).
     `bucket`, a column non-decreasing in valid_from, splits long groups as in
-    `merge_spans`.
+    `merge_spans`. Columns in `by` (such as the declared version) are kept and
+    become part of the merge key, giving one edge set per value.
     """
-    spans = (intervals.select(name_key(src).alias("src"), name_key(dst).alias("dst"),
+    spans = (intervals.select(name_key(src).alias("src"), name_key(dst).alias("dst"), *by,
                               "valid_from", "valid_to", *([bucket] if bucket else []))
              .filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
              .distinct())
-    return merge_spans(spans, ["src", "dst"], bucket)
+    return merge_spans(spans, ["src", "dst", *by], bucket)
 
 
 def package_vertices(packages: DataFrame, events: DataFrame,

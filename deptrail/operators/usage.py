@@ -95,6 +95,47 @@ def daily_usage(vertices: DataFrame, edges: DataFrame, start_date, days_back: in
             .select("package_id", F.date_from_unix_date("_d").alias("usage_date"), "usage_count"))
 
 
+def daily_version_usage(vertices: DataFrame, version_edges: DataFrame, start_date,
+                        days_back: int = 30) -> DataFrame:
+    """Per library, declared version string and day: dependents at 00:00 UTC.
+
+    `version_edges` are spans merged per (src, dst, version), so a dependent
+    declaring one version in several repositories counts once, and one that
+    moves from 1.0 to 2.0 leaves the 1.0 count the day after. Only positive
+    counts get rows: versions are unbounded, so a vertices x versions x days
+    grid is never built. As in `daily_usage`, only change points per
+    (library, version, day) are shuffled and day rows are generated last.
+    """
+    spark = vertices.sparkSession
+    schema = T.StructType([USAGE_SCHEMA["package_id"], T.StructField("version", T.StringType()),
+                           USAGE_SCHEMA["usage_date"], USAGE_SCHEMA["usage_count"]])
+    days = day_range(start_date, days_back)
+    if days is None:
+        return spark.createDataFrame([], schema)
+    first, last = days
+    e = version_edges.filter(F.col("dst").isNotNull() & (F.col("dst") != NULL_KEY))
+    on = F.greatest(first_midnight_at_or_after(F.col("valid_from")), F.lit(first))
+    off = F.greatest(first_midnight_at_or_after(F.col("valid_to")), F.lit(first))
+    changes = (e.select(F.col("dst").alias("key"), "version", on.alias("day"), F.lit(1).alias("delta"))
+               .unionByName(e.filter(F.col("valid_to").isNotNull())
+                            .select(F.col("dst").alias("key"), "version", off.alias("day"),
+                                    F.lit(-1).alias("delta")))
+               .filter(F.col("day") <= last)
+               .groupBy("key", "version", "day").agg(F.sum("delta").alias("delta")))
+    w = Window.partitionBy("key", "version").orderBy("day")
+    segments = (changes.select(
+        "key", "version", "day",
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("usage_count"),
+        F.coalesce(F.lead("day").over(w) - 1, F.lit(last)).alias("_until"))
+        .filter(F.col("usage_count") > 0))
+    return (segments.join(reported_vertices(vertices).select("key", "name"), "key")
+            .select(F.col("name").alias("package_id"), "version",
+                    F.explode(F.sequence("day", "_until")).alias("_d"),
+                    F.col("usage_count").cast("int").alias("usage_count"))
+            .select("package_id", "version", F.date_from_unix_date("_d").alias("usage_date"),
+                    "usage_count"))
+
+
 def backfill_start(usage: DataFrame, today) -> dt.date:
     """The oldest stored day, or `today` when nothing is stored."""
     oldest = usage.agg(F.min("usage_date").alias("m")).first()["m"]

@@ -394,6 +394,18 @@ def top_libraries(spark, root, day: str = "2016-12-31", k: int = 20):
             .select("rank", "package_id", "usage_count"))
 
 
+def version_adoption_daily(spark, root, start_date: str = "2016-12-31", days_back: int = 30):
+    """Per library, version string and day: packages declaring that version at 00:00 UTC.
+
+    Follows how the dependents of a library move between releases. Spans keep
+    the version that opened them and are merged per (dependent key, library
+    key, version), in the same time buckets as the edges.
+    """
+    h = _history(spark, root)
+    edges = graph.stitch_edges(h._intervals, bucket="_spread", by=("version",))
+    return usage.daily_version_usage(h.vertices, edges, start_date, days_back)
+
+
 def usage_growth(spark, root, start_date: str = "2016-12-31", days_back: int = 30):
     """Change in dependents over the window: first and last day, change and peak."""
     days = usage.day_range(start_date, days_back)

@@ -191,3 +191,32 @@ def test_graph_stats(spark, model):
         "live_edges": len(live(edges)),
         "events": len(evs),
     }
+
+
+def test_version_adoption_daily(spark, model):
+    root, _, evs, _, _, verts = model
+    groups = defaultdict(list)
+    for e in evs:
+        groups[(e["repo_id"], e["dependency"])].append(e)
+    spans = []
+    for es in groups.values():
+        es.sort(key=lambda e: (e["time"], e["seq"], e["commit"]))
+        for i, e in enumerate(es):
+            end = es[i + 1]["time"] if i + 1 < len(es) else None
+            if e["event"] != "removed" and (end is None or end > e["time"]):
+                spans.append((bf.key_of(e["package"]), bf.key_of(e["dependency"]),
+                              e["version"], e["time"], end))
+    last = dt.date(2016, 12, 31)
+    want = defaultdict(set)
+    for i in range(30):
+        day = last - dt.timedelta(days=i)
+        t = (day - dt.date(1970, 1, 1)).days * 86400
+        for src, dst, version, a, b in spans:
+            if dst != "null" and a <= t and (b is None or t < b):
+                want[(verts[dst], version, day)].add(src)
+    want = {k: len(v) for k, v in want.items()}
+    got_df = jobs.version_adoption_daily(spark, root)
+    assert got_df.columns == ["package_id", "version", "usage_date", "usage_count"]
+    got = {(r.package_id, r.version, r.usage_date): r.usage_count for r in got_df.collect()}
+    assert got == want
+    assert want
