@@ -217,8 +217,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Every vertex starts with its own key as label and repeatedly takes the
     smallest label among itself and its neighbours until no label changes;
-    the label is then the smallest key of its component. Each round is a join
-    and a grouped minimum (partially aggregated, so hubs cost one row per
+    the label is then the smallest key of its component. Labels only decrease,
+    so this ends within the graph's diameter plus one rounds; a run that
+    reaches `max_rounds` first fails rather than return unsettled labels.
+    Each round is a join and a grouped minimum (partially aggregated, so hubs cost one row per
     task), and its result is checkpointed so lineage stays one round deep.
     Columns: key, component, size.
     """
@@ -238,6 +240,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = updated
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("key", F.col("label").alias("component"), "size")
 
@@ -248,7 +252,8 @@ def transitive_dependents(edges: DataFrame, max_rounds: int = 1000) -> DataFrame
     Reachability is built semi-naively: each round extends only the pairs
     found in the previous round by one edge and keeps those not yet known, so
     a cycle ends the search instead of looping. A vertex never counts as its
-    own dependent. Columns: key, direct, transitive.
+    own dependent. Reaching `max_rounds` with pairs still being found fails
+    rather than return a partial count. Columns: key, direct, transitive.
     """
     e = (edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
          .distinct().checkpoint(eager=True))
@@ -265,6 +270,8 @@ def transitive_dependents(edges: DataFrame, max_rounds: int = 1000) -> DataFrame
             break
         known = known.unionByName(fresh).checkpoint(eager=True)
         frontier = fresh
+    else:
+        raise RuntimeError(f"new dependents still found after {max_rounds} rounds; raise max_rounds")
     direct = e.groupBy(F.col("dst").alias("key")).agg(F.count(F.lit(1)).alias("direct"))
     trans = known.groupBy(F.col("dst").alias("key")).agg(F.count(F.lit(1)).alias("transitive"))
     return direct.join(trans, "key", "left").select(

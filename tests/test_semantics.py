@@ -173,3 +173,17 @@ def test_keys_merge_spellings_and_drop_null(spark):
     # Foo-Bar and foobar are one dependent; the package named null still depends on lib.
     assert got == {"Foo-Bar": 0, "lib": 2}
     assert vertices.filter(F.col("key") == "null").count() == 1
+
+
+def test_graph_loops_fail_instead_of_stopping_early(spark):
+    from deptrail.operators import graph
+    # A chain a -> b -> c -> d needs more than one round to settle.
+    chain = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "src string, dst string")
+    with pytest.raises(RuntimeError):
+        graph.connected_components(chain, max_rounds=1).collect()
+    with pytest.raises(RuntimeError):
+        graph.transitive_dependents(chain, max_rounds=1).collect()
+    got = {r.key: (r.direct, r.transitive) for r in graph.transitive_dependents(chain).collect()}
+    assert got == {"b": (1, 1), "c": (1, 2), "d": (1, 3)}
+    comps = {r.key: (r.component, r.size) for r in graph.connected_components(chain).collect()}
+    assert comps == {k: ("a", 4) for k in "abcd"}
