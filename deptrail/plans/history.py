@@ -384,9 +384,12 @@ def approx_library_reach(spark, root, rsd: float = 0.02):
 def top_libraries(spark, root, day: str = "2016-12-31", k: int = 20):
     """Libraries ranked by direct dependents on `day`; ties at the boundary all kept."""
     counts = _history(spark, root).daily(day, 1).filter(F.col("usage_count") > 0)
-    # rank = 1 + number of vertices with a strictly larger count: a count histogram,
-    # one row per distinct count value, is tiny next to the vertex table.
-    hist = counts.groupBy("usage_count").agg(F.count(F.lit(1)).alias("_n"))
+    # rank = 1 + number of vertices with a strictly larger count. Only the k
+    # largest distinct counts can rank within k, and every count above one of
+    # them is among them, so their histogram (a distributed top-k, at most k
+    # rows) gives exact ranks; that bounded table is what gets broadcast.
+    hist = (counts.groupBy("usage_count").agg(F.count(F.lit(1)).alias("_n"))
+            .orderBy(F.col("usage_count").desc()).limit(k))
     above = Window.orderBy(F.col("usage_count").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select("usage_count",
                         (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))

@@ -102,13 +102,15 @@ def test_top_libraries(spark, model):
     root, _, _, _, edges, verts = model
     t = int(dt.datetime(2016, 12, 31, tzinfo=dt.timezone.utc).timestamp())
     counts = {n: c for n, c in bf.usage_at(verts, edges, t).items() if c > 0}
-    want = {}
-    for n, c in counts.items():
-        rank = 1 + sum(1 for x in counts.values() if x > c)
-        if rank <= 20:
-            want[n] = (rank, c)
-    got = {r.package_id: (r.rank, r.usage_count) for r in jobs.top_libraries(spark, root).collect()}
-    assert got == want
+    for k in (20, 1, 3, 7):
+        want = {}
+        for n, c in counts.items():
+            rank = 1 + sum(1 for x in counts.values() if x > c)
+            if rank <= k:
+                want[n] = (rank, c)
+        got = {r.package_id: (r.rank, r.usage_count)
+               for r in jobs.top_libraries(spark, root, k=k).collect()}
+        assert got == want
 
 
 def _latest(snaps):
