@@ -246,33 +246,62 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     return labels.join(sizes, "label").select("key", F.col("label").alias("component"), "size")
 
 
-def transitive_dependents(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Per vertex with incoming edges: direct and transitive distinct dependents.
+def edge_pairs(edges: DataFrame) -> DataFrame:
+    """Distinct (src, dst) pairs of `edges` with both ends known, checkpointed."""
+    return (edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+            .distinct().checkpoint(eager=True))
+
 
-    Reachability is built semi-naively: each round extends only the pairs
-    found in the previous round by one edge and keeps those not yet known, so
-    a cycle ends the search instead of looping. A vertex never counts as its
-    own dependent. Reaching `max_rounds` with pairs still being found fails
-    rather than return a partial count. Columns: key, direct, transitive.
+def reachable_pairs(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Every (src, dst) with src != dst where src reaches dst, and the fewest hops it takes.
+
+    Built semi-naively, one breadth-first layer per round: each round extends
+    only the pairs found in the previous round by one edge and keeps those not
+    yet known, so the new pairs are exactly those `hops` edges apart and a
+    cycle ends the search instead of looping. Each round is checkpointed, so
+    lineage stays one round deep. Reaching `max_rounds` with pairs still being
+    found fails rather than return a partial answer. Columns: src, dst, hops.
     """
-    e = (edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-         .distinct().checkpoint(eager=True))
-    known = e.filter(F.col("src") != F.col("dst")).checkpoint(eager=True)
+    known = (pairs.filter(F.col("src") != F.col("dst")).withColumn("hops", F.lit(1))
+             .checkpoint(eager=True))
     frontier = known
-    for _ in range(max_rounds):
+    edge = pairs.select(F.col("src").alias("v"), F.col("dst").alias("w"))
+    for hops in range(2, max_rounds + 2):
         # (u reaches v) and (v depends on w) means u reaches w.
         step = (frontier.select(F.col("src").alias("u"), F.col("dst").alias("v"))
-                .join(e.select(F.col("src").alias("v"), F.col("dst").alias("w")), "v")
+                .join(edge, "v")
                 .select(F.col("u").alias("src"), F.col("w").alias("dst"))
                 .filter(F.col("src") != F.col("dst")).distinct())
-        fresh = step.join(known, ["src", "dst"], "left_anti").checkpoint(eager=True)
+        fresh = (step.join(known, ["src", "dst"], "left_anti").withColumn("hops", F.lit(hops))
+                 .checkpoint(eager=True))
         if fresh.limit(1).count() == 0:
-            break
+            return known
         known = known.unionByName(fresh).checkpoint(eager=True)
         frontier = fresh
-    else:
-        raise RuntimeError(f"new dependents still found after {max_rounds} rounds; raise max_rounds")
+    raise RuntimeError(f"new dependents still found after {max_rounds} rounds; raise max_rounds")
+
+
+def transitive_dependents(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Per vertex with incoming edges: direct and transitive distinct dependents.
+
+    Transitive dependents come from `reachable_pairs`; a vertex never counts
+    as its own dependent. Columns: key, direct, transitive.
+    """
+    e = edge_pairs(edges)
+    known = reachable_pairs(e, max_rounds)
     direct = e.groupBy(F.col("dst").alias("key")).agg(F.count(F.lit(1)).alias("direct"))
     trans = known.groupBy(F.col("dst").alias("key")).agg(F.count(F.lit(1)).alias("transitive"))
     return direct.join(trans, "key", "left").select(
         "key", "direct", F.coalesce("transitive", F.lit(0)).alias("transitive"))
+
+
+def dependency_depth(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Per vertex with a dependent other than itself: how far breakage would travel.
+
+    depth is the largest number of hops between the vertex and any package
+    depending on it, each over its shortest chain (1 when every dependent is
+    direct); reach is the number of those dependents. Columns: key, depth, reach.
+    """
+    known = reachable_pairs(edge_pairs(edges), max_rounds)
+    return known.groupBy(F.col("dst").alias("key")).agg(
+        F.max("hops").cast("int").alias("depth"), F.count(F.lit(1)).alias("reach"))

@@ -453,6 +453,17 @@ def transitive_dependents(spark, root, t: int = PROBE_INSTANT):
                                                  "direct", "transitive")
 
 
+def dependency_depth(spark, root, t: int = PROBE_INSTANT):
+    """Per library at instant t: hops to its farthest dependent, and how many it has.
+
+    A library broken at t affects packages up to `depth` links away; every
+    distance is that of the shortest chain of live edges.
+    """
+    h = _history(spark, root)
+    depth = graph.dependency_depth(graph.edges_as_of(h.edges, t))
+    return depth.join(h.vertices, "key").select(F.col("name").alias("package_id"), "depth", "reach")
+
+
 def export_graph_vertices(spark, root, folder: str | None = None):
     """Write the vertices as headerless CSV plus a header file; returns the rows written."""
     target = folder or work_dir(spark, "vertices-csv")

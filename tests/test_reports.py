@@ -50,6 +50,28 @@ def test_transitive_dependents(spark, model):
     assert got == want
 
 
+def test_dependency_depth(spark, model):
+    root, _, _, _, edges, verts = model
+    into = defaultdict(set)
+    for s, d in live(edges):
+        into[d].add(s)
+    want = {}
+    for v in into:
+        # Breadth-first over dependents: dist is the shortest chain length.
+        dist, layer, hops = {}, set(into[v]), 1
+        while layer:
+            for u in layer:
+                dist[u] = hops
+            layer = {w for u in layer for w in into.get(u, ())} - set(dist)
+            hops += 1
+        dist.pop(v, None)
+        if dist:
+            want[verts[v]] = (max(dist.values()), len(dist))
+    got = {r.package_id: (r.depth, r.reach) for r in jobs.dependency_depth(spark, root).collect()}
+    assert got == want
+    assert want
+
+
 def test_dependency_components(spark, model):
     root, _, _, _, edges, _ = model
     nbr = defaultdict(set)

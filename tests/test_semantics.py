@@ -187,3 +187,9 @@ def test_graph_loops_fail_instead_of_stopping_early(spark):
     assert got == {"b": (1, 1), "c": (1, 2), "d": (1, 3)}
     comps = {r.key: (r.component, r.size) for r in graph.connected_components(chain).collect()}
     assert comps == {k: ("a", 4) for k in "abcd"}
+    with pytest.raises(RuntimeError):
+        graph.dependency_depth(chain, max_rounds=1).collect()
+    # A cycle back to the start adds no pair of a vertex with itself.
+    loop = chain.unionByName(spark.createDataFrame([("d", "a")], "src string, dst string"))
+    depth = {r.key: (r.depth, r.reach) for r in graph.dependency_depth(loop).collect()}
+    assert depth == {k: (3, 3) for k in "abcd"}
