@@ -151,6 +151,37 @@ class ManifestHistory:
         return usage.daily_usage(self.vertices, self.edges, start_date, days_back)
 
 
+class DecodedHistory(ManifestHistory):
+    """The same derived tables over files decoded earlier, so no body is decoded again.
+
+    `decoded` holds rows of `snapshots.decode_snapshots` without the time
+    bucket, for example stored batch by batch as files land. Buckets are cut
+    afresh from these rows' commit times, which keeps them non-decreasing
+    within each repository however the rows were gathered, and the rows are
+    shuffled once by (repository, bucket) and checkpointed.
+    """
+
+    def __init__(self, decoded: DataFrame):
+        super().__init__(decoded.drop("_spread"))
+
+    @cached_property
+    def splits(self) -> list[int]:
+        return time_splits(self.raw, "time_ms", shuffle_partitions(self.raw.sparkSession))
+
+    @cached_property
+    def index(self) -> DataFrame:
+        raise AttributeError("a decoded history has no raw files to index")
+
+    @cached_property
+    def decoded(self) -> DataFrame:
+        # Bad paths have no repository; spread them by path hash, as indexing does.
+        spread = F.when(F.col("repo_id").isNotNull(), self.spread).otherwise(
+            F.abs(F.hash("path")) % 1024)
+        checkpoint_dir(self.raw.sparkSession)
+        return (self.raw.withColumn("_spread", spread)
+                .repartition("repo_id", "_spread").checkpoint(eager=True))
+
+
 def _history(spark, root) -> ManifestHistory:
     return ManifestHistory.from_root(spark, root)
 
