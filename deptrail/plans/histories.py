@@ -106,19 +106,28 @@ def write_histories(spark, root, output_dir: str | None = None):
     return back.select("name", "source", "dependencies")
 
 
-def history_graph(docs: DataFrame):
+# Width of the time buckets that split one (package, dependency) history into
+# pieces: a week of epoch seconds.
+BUCKET_SECONDS = 7 * 86400
+
+
+def history_graph(docs: DataFrame, bucket_seconds: int = BUCKET_SECONDS):
     """(vertices, edges) of history documents, dependents being document names.
 
     Events with a non-integer time are ignored, `add` acts as `new`, and
-    documents with the same exact name merge.
+    documents with the same exact name merge. Documents merged under one
+    popular name can hold a large share of all events, so spans and their
+    merging work per (package, dependency, week of event time) piece rather
+    than per pair: the week never decreases along the event order.
     """
     flat = documents.flatten_histories(docs)
     ev = (flat.filter(F.col("time").isNotNull() & F.col("package").isNotNull())
-          .withColumn("event", F.when(F.col("event") == "add", "new").otherwise(F.col("event"))))
+          .withColumn("event", F.when(F.col("event") == "add", "new").otherwise(F.col("event")))
+          .withColumn("_bucket", F.floor(F.col("time") / F.lit(bucket_seconds))))
     spans = graph.usage_intervals(ev, group=("package", "dependency"),
                                   order=("time", "commit", "seq", "path", "doc_index", "dep_pos"),
-                                  dependent="package")
-    edges = graph.stitch_edges(spans)
+                                  dependent="package", bucket="_bucket")
+    edges = graph.stitch_edges(spans, bucket="_bucket")
     names = docs.select(F.col("name").alias("package"))
     vertices = graph.package_vertices(names, flat.select("dependency"))
     return vertices, edges

@@ -132,3 +132,14 @@ def test_build_usage(spark, docs):
     for day in (dt.date(2016, 12, 2), dt.date(2016, 12, 15), dt.date(2016, 12, 31)):
         t = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
         assert got[day] == bf.usage_at(verts, edges, t)
+
+
+def test_history_edges_do_not_depend_on_piece_width(spark, docs):
+    root, _ = docs
+    results = []
+    # One piece per second, per hour, per week, and a single piece per pair.
+    for width in (1, 3600, 7 * 86400, 10 ** 15):
+        _, edges = histories.history_graph(histories._docs(spark, root), bucket_seconds=width)
+        results.append(sorted(map(tuple, edges.select("src", "dst", "valid_from", "valid_to")
+                                  .collect()), key=str))
+    assert results[0] and all(r == results[0] for r in results)
