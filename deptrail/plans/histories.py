@@ -17,7 +17,7 @@ from deptrail.functions.times import as_date
 from deptrail.operators import changes, documents, graph, usage
 from deptrail.operators.sequence import global_rank
 from deptrail.plans.history import ManifestHistory
-from deptrail.session import work_dir
+from deptrail.session import checkpoint_dir, work_dir
 from deptrail.sources import sinks, tables
 
 # Last day of the reported series and its length, for the history jobs.
@@ -119,14 +119,18 @@ def history_graph(docs: DataFrame, bucket_seconds: int = BUCKET_SECONDS):
     popular name can hold a large share of all events, so spans and their
     merging work per (package, dependency, week of event time) piece rather
     than per pair: the week never decreases along the event order.
+
+    The flattened events and the spans are checkpointed: those steps read
+    them in several branches, which would otherwise each parse the files again.
     """
-    flat = documents.flatten_histories(docs)
+    checkpoint_dir(docs.sparkSession)
+    flat = documents.flatten_histories(docs).checkpoint(eager=True)
     ev = (flat.filter(F.col("time").isNotNull() & F.col("package").isNotNull())
           .withColumn("event", F.when(F.col("event") == "add", "new").otherwise(F.col("event")))
           .withColumn("_bucket", F.floor(F.col("time") / F.lit(bucket_seconds))))
     spans = graph.usage_intervals(ev, group=("package", "dependency"),
                                   order=("time", "commit", "seq", "path", "doc_index", "dep_pos"),
-                                  dependent="package", bucket="_bucket")
+                                  dependent="package", bucket="_bucket").checkpoint(eager=True)
     edges = graph.stitch_edges(spans, bucket="_bucket")
     names = docs.select(F.col("name").alias("package"))
     vertices = graph.package_vertices(names, flat.select("dependency"))
