@@ -8,7 +8,9 @@ names, one per normalised key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deptrail.functions.names import name_key
@@ -212,61 +214,68 @@ def pairwise_ranges(flat: DataFrame, group=("package", "dependency"), order=("se
     return out.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected graph of `edges` (src, dst).
 
-    Every vertex starts with its own key as label and repeatedly takes the
-    smallest label among itself and its neighbours until no label changes;
-    the label is then the smallest key of its component. Labels only decrease,
-    so this ends within the graph's diameter plus one rounds; a run that
-    reaches `max_rounds` first fails rather than return unsettled labels.
-    Each round is a join and a grouped minimum (partially aggregated, so hubs cost one row per
-    task), and its result is checkpointed so lineage stays one round deep.
+    Alternates two star steps until nothing changes: every vertex hands its
+    larger neighbours to the smallest vertex it knows, then its smaller ones.
+    Each component shrinks to a star around its smallest key, in a number of
+    rounds that grows with the logarithm of the graph, also for long chains.
+    A step is a grouped minimum (partially aggregated, so hubs cost one row per
+    task) and a join, and is checkpointed so lineage stays one step deep.
     Columns: key, component, size.
     """
-    pairs = (edges.select("src", "dst")
-             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-             .filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-             .distinct().checkpoint(eager=True))
-    labels = pairs.select(F.col("src").alias("key")).distinct().withColumn("label", F.col("key"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = (pairs.join(labels.withColumnRenamed("key", "src"), "src")
-                  .select(F.col("dst").alias("key"), "label"))
-        updated = (labels.unionByName(offers).groupBy("key").agg(F.min("label").alias("label"))
-                   .checkpoint(eager=True))
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "key")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+    known = edges.select("src", "dst").dropna()
+    vertices = known.select(F.explode(F.array("src", "dst")).alias("key")).distinct()
+    stars = known.filter("src != dst").distinct().checkpoint(eager=True)
+    before = None
+    while True:
+        both = stars.unionByName(stars.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        stars = _to_smallest(both, F.col("dst") > F.col("src"))
+        downward = stars.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        stars = _to_smallest(downward, F.lit(True))
+        state = stars.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
+        before = state
+    labels = (vertices.join(stars.select(F.col("src").alias("key"), F.col("dst").alias("label")),
+                            "key", "left").withColumn("label", F.coalesce("label", "key"))
+              .checkpoint(eager=True))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("key", F.col("label").alias("component"), "size")
 
 
+def _to_smallest(links: DataFrame, moved: Column) -> DataFrame:
+    """Link each src, and those of its neighbours that `moved` picks, to the smallest of them."""
+    smallest = links.groupBy("src").agg(F.min("dst").alias("_dst")).select(
+        "src", F.least("src", "_dst").alias("_smallest"))
+    linked = links.join(smallest, "src")
+    return (linked.filter(moved).select(F.col("dst").alias("src"), F.col("_smallest").alias("dst"))
+            .unionByName(smallest.select("src", F.col("_smallest").alias("dst")))
+            .filter("src != dst").distinct().checkpoint(eager=True))
+
+
 def edge_pairs(edges: DataFrame) -> DataFrame:
     """Distinct (src, dst) pairs of `edges` with both ends known, checkpointed."""
     return (edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
             .distinct().checkpoint(eager=True))
 
 
-def reachable_pairs(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def reachable_pairs(pairs: DataFrame) -> DataFrame:
     """Every (src, dst) with src != dst where src reaches dst, and the fewest hops it takes.
 
     Built semi-naively, one breadth-first layer per round: each round extends
     only the pairs found in the previous round by one edge and keeps those not
     yet known, so the new pairs are exactly those `hops` edges apart and a
     cycle ends the search instead of looping. Each round is checkpointed, so
-    lineage stays one round deep. Reaching `max_rounds` with pairs still being
-    found fails rather than return a partial answer. Columns: src, dst, hops.
+    lineage stays one round deep; the rounds end when none finds a new pair.
+    Columns: src, dst, hops.
     """
     known = (pairs.filter(F.col("src") != F.col("dst")).withColumn("hops", F.lit(1))
              .checkpoint(eager=True))
     frontier = known
     edge = pairs.select(F.col("src").alias("v"), F.col("dst").alias("w"))
-    for hops in range(2, max_rounds + 2):
+    for hops in itertools.count(2):
         # (u reaches v) and (v depends on w) means u reaches w.
         step = (frontier.select(F.col("src").alias("u"), F.col("dst").alias("v"))
                 .join(edge, "v")
@@ -278,30 +287,29 @@ def reachable_pairs(pairs: DataFrame, max_rounds: int = 1000) -> DataFrame:
             return known
         known = known.unionByName(fresh).checkpoint(eager=True)
         frontier = fresh
-    raise RuntimeError(f"new dependents still found after {max_rounds} rounds; raise max_rounds")
 
 
-def transitive_dependents(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def transitive_dependents(edges: DataFrame) -> DataFrame:
     """Per vertex with incoming edges: direct and transitive distinct dependents.
 
     Transitive dependents come from `reachable_pairs`; a vertex never counts
     as its own dependent. Columns: key, direct, transitive.
     """
     e = edge_pairs(edges)
-    known = reachable_pairs(e, max_rounds)
+    known = reachable_pairs(e)
     direct = e.groupBy(F.col("dst").alias("key")).agg(F.count(F.lit(1)).alias("direct"))
     trans = known.groupBy(F.col("dst").alias("key")).agg(F.count(F.lit(1)).alias("transitive"))
     return direct.join(trans, "key", "left").select(
         "key", "direct", F.coalesce("transitive", F.lit(0)).alias("transitive"))
 
 
-def dependency_depth(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def dependency_depth(edges: DataFrame) -> DataFrame:
     """Per vertex with a dependent other than itself: how far breakage would travel.
 
     depth is the largest number of hops between the vertex and any package
     depending on it, each over its shortest chain (1 when every dependent is
     direct); reach is the number of those dependents. Columns: key, depth, reach.
     """
-    known = reachable_pairs(edge_pairs(edges), max_rounds)
+    known = reachable_pairs(edge_pairs(edges))
     return known.groupBy(F.col("dst").alias("key")).agg(
         F.max("hops").cast("int").alias("depth"), F.count(F.lit(1)).alias("reach"))

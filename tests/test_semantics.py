@@ -175,20 +175,21 @@ def test_keys_merge_spellings_and_drop_null(spark):
     assert vertices.filter(F.col("key") == "null").count() == 1
 
 
-def test_graph_loops_fail_instead_of_stopping_early(spark):
+def test_long_chain_is_one_component(spark):
+    from deptrail.operators import graph
+    # Neighbours are far apart in key order, so no round can walk along the chain.
+    chain = spark.range(1999).selectExpr("id * 777 % 2003 as src", "(id + 1) * 777 % 2003 as dst")
+    got = graph.connected_components(chain).select("component", "size").distinct().collect()
+    assert [tuple(r) for r in got] == [(0, 2000)]
+
+
+def test_graph_loops_run_until_nothing_changes(spark):
     from deptrail.operators import graph
-    # A chain a -> b -> c -> d needs more than one round to settle.
     chain = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "src string, dst string")
-    with pytest.raises(RuntimeError):
-        graph.connected_components(chain, max_rounds=1).collect()
-    with pytest.raises(RuntimeError):
-        graph.transitive_dependents(chain, max_rounds=1).collect()
     got = {r.key: (r.direct, r.transitive) for r in graph.transitive_dependents(chain).collect()}
     assert got == {"b": (1, 1), "c": (1, 2), "d": (1, 3)}
     comps = {r.key: (r.component, r.size) for r in graph.connected_components(chain).collect()}
     assert comps == {k: ("a", 4) for k in "abcd"}
-    with pytest.raises(RuntimeError):
-        graph.dependency_depth(chain, max_rounds=1).collect()
     # A cycle back to the start adds no pair of a vertex with itself.
     loop = chain.unionByName(spark.createDataFrame([("d", "a")], "src string, dst string"))
     depth = {r.key: (r.depth, r.reach) for r in graph.dependency_depth(loop).collect()}
