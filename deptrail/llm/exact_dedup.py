@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 from deptrail.llm.scratch import stored
 from deptrail.session import work_dir
 
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+#: Keep the state on disk, without reserving space ahead for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 AT = "__content_at"
 
 
@@ -50,8 +54,9 @@ def fold_digests(digests: DataFrame) -> DataFrame:
     spark = digests.sparkSession
     landed, state = work_dir(spark, "dedup-digests"), work_dir(spark, "dedup-state")
     digests.write.parquet(landed)
-    before = spark.conf.get(PROVIDER_KEY)
-    spark.conf.set(PROVIDER_KEY, STATE_PROVIDER)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (spark.readStream.schema(digests.schema).parquet(landed)
          .groupBy("_digest").agg(F.min("_who").alias("first"), F.count("*").alias("count"))
@@ -62,7 +67,8 @@ def fold_digests(digests: DataFrame) -> DataFrame:
         return stored(entries.select(F.col("key._digest").alias("_digest"), first.alias("_first"),
                                      count.alias("_count")), "dedup-entries")
     finally:
-        spark.conf.set(PROVIDER_KEY, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
