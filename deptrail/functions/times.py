@@ -7,21 +7,18 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 
-# ISO-8601 instants with an explicit offset (`Z` or `+hh:mm`), with or without fractions.
-ISO_INSTANT_PATTERNS = [
-    "yyyy-MM-dd'T'HH:mm:ssXXX",
-    "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
-    "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-]
+# ISO-8601 instants with an explicit offset (`Z` or `+hh:mm`), with or without seconds and fractions.
+ISO_INSTANT_SHAPE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
+                     r"(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})$")
 
-ISO_INSTANT_SHAPE = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-                     r"(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})$")
+# Days from 1970-01-01 to the last day of year 9999; times beyond it are damaged.
+LAST_DAY = 2932896
 
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 instant as a TIMESTAMP, NULL unless it carries an offset and parses."""
-    shaped = F.when(text.rlike(ISO_INSTANT_SHAPE), text)
-    return F.coalesce(*[F.try_to_timestamp(shaped, F.lit(p)) for p in ISO_INSTANT_PATTERNS])
+    with_seconds = F.regexp_replace(text, r"T(\d\d:\d\d)([Z+-])", "T$1:00$2")
+    return F.when(text.rlike(ISO_INSTANT_SHAPE), with_seconds).try_cast("timestamp")
 
 
 def epoch_millis(text: Column) -> Column:
@@ -39,12 +36,19 @@ def utc_day(ts: Column) -> Column:
 
 
 def day_of_seconds(seconds: Column) -> Column:
-    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar day of an epoch second, NULL beyond year 9999."""
+    day = F.floor(seconds / SECONDS_PER_DAY)
+    return F.date_from_unix_date(F.when(F.abs(day) <= LAST_DAY, day).cast("int"))
 
 
 def first_midnight_at_or_after(seconds: Column) -> Column:
-    """Unix day number of the first 00:00 UTC at or after an epoch second."""
-    return F.ceil(seconds / F.lit(float(SECONDS_PER_DAY))).cast("int")
+    """Unix day number of the first 00:00 UTC at or after an epoch second.
+
+    Times beyond year 9999 count as its last day, so one damaged time cannot
+    fail the rows around it.
+    """
+    day = F.ceil(seconds / F.lit(float(SECONDS_PER_DAY)))
+    return F.greatest(F.lit(-LAST_DAY), F.least(F.lit(LAST_DAY), day)).cast("int")
 
 
 def as_date(value) -> dt.date:

@@ -13,6 +13,7 @@ more than `days` rows of one library.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -175,12 +176,15 @@ def usage_series(usage: DataFrame, ids: list[str]) -> DataFrame:
 
 
 def usage_matrix(usage: DataFrame, ids: list[str], columns: list[str] | None = None) -> DataFrame:
-    """One row per stored date of any of `ids`, one count column per id."""
-    columns = columns or [f"c{i + 1}" for i in range(len(ids))]
+    """One row per stored date of any of `ids`, one count column per id.
+
+    There are at least three columns; those without an id are NULL.
+    """
+    columns = columns or [f"c{i + 1}" for i in range(max(3, len(ids)))]
     picked = lookup_usage(usage, ids)
     return (picked.groupBy("usage_date")
             .agg(*[F.max(F.when(F.col("package_id") == i, F.col("usage_count"))).alias(c)
-                   for i, c in zip(ids, columns)]))
+                   for i, c in zip_longest(ids, columns)]))
 
 
 def usage_gaps(usage: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from deptrail.operators import crawl
 from deptrail.plans.history import ManifestHistory
 from deptrail.sources import tables
-from deptrail.streaming.landing import append_new_snapshots
+from deptrail.streaming.landing import append_new_snapshots, read_landed
 
 
 def scan_commits(spark, root):
@@ -53,7 +53,7 @@ def land_snapshots(spark, root, target_dir: str | None = None):
     if target_dir is None:
         return crawl.land_snapshots(raw)
     append_new_snapshots(raw, target_dir)
-    return spark.read.parquet(target_dir)
+    return read_landed(spark, target_dir)
 
 
 def landing_bad_paths(spark, root):

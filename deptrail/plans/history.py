@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from deptrail.functions.buckets import bucket_of, time_splits
 from deptrail.functions.names import NULL_KEY, name_key
 from deptrail.functions.paths import snapshot_key
-from deptrail.functions.times import midnight_seconds
+from deptrail.functions.times import day_of_seconds, midnight_seconds
 from deptrail.operators import changes, graph, snapshots, usage
 from deptrail.operators.sequence import number_and_pair
 from deptrail.session import checkpoint_dir, shuffle_partitions, work_dir
@@ -378,7 +378,7 @@ def version_spread(spark, root):
 def dependency_churn_monthly(spark, root):
     """Monthly additions, updates and removals across all repositories."""
     ev = _history(spark, root).events
-    month = F.trunc(F.date_from_unix_date(F.floor(F.col("time") / 86400).cast("int")), "month")
+    month = F.trunc(day_of_seconds(F.col("time")), "month")
     return ev.groupBy(month.alias("month"), "event").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("repo_id").alias("repos"),
@@ -404,7 +404,7 @@ def library_first_adoption(spark, root):
         F.count_distinct("repo_id").alias("adopters"))
 
 
-def approx_library_reach(spark, root, rsd: float = 0.02):
+def approx_library_reach(spark, root, rsd: float = 0.01):
     """Approximate distinct repositories that ever declared each library (HyperLogLog++)."""
     h = _history(spark, root)
     reach = h.events.groupBy(name_key("dependency").alias("key")).agg(
