@@ -5,8 +5,9 @@ The row is cut into blocks, and a block is kept as the XOR of the hashes that
 fell into it. Two documents differ in at most as many blocks as their sets
 differ in shingles, so with more blocks than the threshold allows differences
 at least one block is equal (pigeonhole). The number of blocks follows from
-the sizes of the sets, by size band. Documents that share a block are compared
-on their whole sets.
+the sizes of the sets, by size band. A few spare blocks allow each document to
+leave out its most frequent ones. Documents that share another block are
+compared on their whole sets.
 
 A group of documents that share a block is not expanded into pairs. All are
 compared with one of them, the hub. Two documents of which one is not linked
@@ -37,6 +38,8 @@ from deptrail.session import checkpoint_dir
 MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: A size band ends where the next begins, so many times larger.
 BAND = 1.5
+#: More bands than any text needs; a power of two.
+BANDS = 64
 
 
 class Similarity(NamedTuple):
@@ -66,36 +69,36 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     return np.unique(mixed(joined))
 
 
-def bands(size: int, percent: int) -> Iterator[tuple[int, int, int]]:
-    """(band, blocks, spare blocks) for each band in which a set of this size can have a
-    partner that is as large or larger."""
+def differing_blocks(band: int, percent: int) -> int:
+    """How many blocks of two linked sets can differ, the smaller of which is in this size band."""
+    return int((100 - percent) * 2 * BAND ** (band + 1) / (100 + percent))
+
+
+def spare_blocks(band: int, percent: int) -> int:
+    """Blocks beyond those needed: linked sets have more equal blocks than this."""
+    return 1 + differing_blocks(band, percent) // 12
+
+
+def bands(size: int, percent: int) -> Iterator[int]:
+    """The bands in which a set of this size can have a partner that is as large or larger."""
     band = int(np.log(size) / np.log(BAND))
     while BAND ** band * percent <= 100 * size:
-        differences = int((100 - percent) * 2 * BAND ** (band + 1) / (100 + percent))
-        spare = 1 + differences // 12
-        yield band, differences + 1 + spare, spare
+        yield band
         band += 1
 
 
 def block_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each block that can show a match.
-
-    Matching documents have more equal blocks than there are spare ones. So
-    empty blocks, which unrelated documents have too, only count for a document
-    that has more of them than that.
-    """
+    """A key for each block, empty ones too; its lowest bits hold the band."""
     keys = []
     parity = np.bitwise_xor.accumulate(hashes)
-    for band, blocks, spare in bands(len(hashes), percent):
+    for band in bands(len(hashes), percent):
+        blocks = differing_blocks(band, percent) + 1 + spare_blocks(band, percent)
         block = (hashes >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
         last = np.append(np.flatnonzero(block[1:] != block[:-1]), len(block) - 1)
-        content = parity[last]
-        content[1:] ^= parity[last[:-1]]
-        places = block[last]
-        if blocks - len(places) > spare:
-            empty = np.setdiff1d(np.arange(blocks, dtype=np.uint64), places)
-            places, content = np.append(places, empty), np.append(content, empty * np.uint64(0))
-        keys.append(mixed(content + (places + np.uint64(band << 32)) * SPREAD))
+        content = np.zeros(blocks, np.uint64)
+        content[block[last]] = parity[last] ^ np.append(np.uint64(0), parity[last[:-1]])
+        places = np.arange(blocks, dtype=np.uint64) + np.uint64(band << 32)
+        keys.append(mixed(content + places * SPREAD) & ~np.uint64(BANDS - 1) | np.uint64(band))
     return np.concatenate(keys).view(np.int64)
 
 
@@ -127,10 +130,22 @@ def shingle_sets(docs: DataFrame, how: Similarity) -> DataFrame:
     return map_rows(docs, rows, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
-def _first_pairs(sketches: DataFrame) -> DataFrame:
-    """Each set with the first one that shares a block with it."""
+def _first_pairs(sketches: DataFrame, percent: int) -> DataFrame:
+    """Each set with the first one that shares a block with it.
+
+    Linked sets have more equal blocks than there are spare ones. So each set
+    leaves out as many of its blocks as are spare, the most frequent first, and
+    still meets every linked one. This keeps apart sets that only have a
+    common passage or empty blocks in common.
+    """
+    spare = F.array(*[F.lit(spare_blocks(band, percent)) for band in range(BANDS)])
+    own = Window.partitionBy("node", "band").orderBy(F.desc("holders"), F.desc("key"))
     within = Window.partitionBy("key").orderBy("node")
     return (sketches.select("node", F.explode("keys").alias("key"))
+            .repartition("key").dropDuplicates(["key", "node"])
+            .withColumn("holders", F.count("*").over(Window.partitionBy("key"))).filter("holders > 1")
+            .withColumn("band", F.col("key").bitwiseAND(F.lit(BANDS - 1)).cast("int"))
+            .withColumn("place", F.row_number().over(own)).filter(F.col("place") > spare[F.col("band")])
             .withColumn("hub", F.first("node").over(within)).filter("node != hub")
             .select("node", "hub").distinct())
 
@@ -218,7 +233,7 @@ def similar_documents(docs: DataFrame, how: Similarity = Similarity(), id_col: s
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = stored(sketch(docs, how), "jaccard-sketches")
-    pairs = stored(_first_pairs(sketches), "jaccard-pairs")
+    pairs = stored(_first_pairs(sketches, how.percent), "jaccard-pairs")
 
     # Sets are made anew for documents with a candidate; all others are done.
     wanted = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
