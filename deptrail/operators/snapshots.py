@@ -22,14 +22,15 @@ STATUSES = ["bad_path", "deleted", "bad_envelope", "no_content",
 
 # Fields read from the envelope; variant keeps the JSON type so that only real
 # strings are taken.
-_ENVELOPE = "source variant, url variant, content variant, _corrupt_record string"
+_ENVELOPE = "source variant, url variant, content variant"
 
-# Fields read from the manifest. Sections stay raw JSON text here and are parsed
-# on their own, so that `[]` or a string in one section does not hide the rest.
-_MANIFEST = ("name variant, dependencies string, devDependencies string, "
-             "_corrupt_record string")
+# Fields read from the manifest. Sections are raw JSON text here, which any value
+# has; their own parses tell objects and arrays from strings that look like them.
+_MANIFEST = "name variant, dependencies string, devDependencies string"
+_SECTION_MAPS = "dependencies map<string,variant>, devDependencies map<string,variant>"
+_SECTION_ARRAYS = "dependencies array<variant>, devDependencies array<variant>"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 # Standard base64 alphabet with at most two trailing pad characters.
 _BASE64_SHAPE = r"^[A-Za-z0-9+/]*={0,2}$"
@@ -41,10 +42,18 @@ _EMPTY_MAP = "cast(map() as map<string,string>)"
 _WHITE = " \t\n\r"
 
 
-def _one_object(parsed: Column, trimmed: Column) -> Column:
-    """True when the parse succeeded and the trimmed text is exactly one JSON object."""
-    return (parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-            & trimmed.startswith("{") & trimmed.endswith("}"))
+def _parse_objects(text: Column, fields: str) -> Column:
+    """The objects of a text, with one more after them that shows that the parser got to its end.
+
+    A parser stops after the first whole value. In an array it must read on,
+    so a second object or other text behind the first is noticed.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{fields}>>", _STRICT_JSON)
+
+
+def _one_object(objects: Column, trimmed: Column) -> Column:
+    """True when the trimmed text, parsed by `_parse_objects`, is exactly one JSON object."""
+    return F.coalesce((F.size(objects) == 2) & trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
 
 
 def _json_string(v: Column) -> Column:
@@ -85,15 +94,16 @@ def index_snapshots(raw: DataFrame, spread: Column | None = None,
     files = keyed.groupBy(*group).agg(first.alias("body"))
     parsed = evaluate_once(
         files,
-        _env=F.from_json("body", _ENVELOPE, _STRICT_JSON),
+        _envs=_parse_objects(F.col("body"), _ENVELOPE),
         _trimmed=F.btrim("body", F.lit(_WHITE)))
-    is_object = _one_object(F.col("_env"), F.col("_trimmed"))
+    is_object = _one_object(F.col("_envs"), F.col("_trimmed"))
+    envelope = F.get("_envs", F.lit(0))
     fields = evaluate_once(
         parsed,
         _object=is_object,
-        _source=_json_string(F.col("_env.source")),
-        _url=_json_string(F.col("_env.url")),
-        _content=_json_string(F.col("_env.content")))
+        _source=_json_string(envelope["source"]),
+        _url=_json_string(envelope["url"]),
+        _content=_json_string(envelope["content"]))
     obj = F.col("_object")
     content = F.when(obj, F.col("_content"))
     status = (F.when(~F.col("_ok"), "bad_path")
@@ -110,15 +120,15 @@ def index_snapshots(raw: DataFrame, spread: Column | None = None,
     )
 
 
-def _section(raw: Column, parsed: Column) -> tuple[Column, Column]:
-    """(valid, map) of one dependency section from its raw JSON text and its parse.
+def _section(raw: Column, parsed: Column, array: Column) -> tuple[Column, Column]:
+    """(valid, map) of one dependency section from its raw JSON text and its parses as map and array.
 
     Missing, null or `[]` is an empty map; an object whose values are all
     strings is its map, a repeated key keeping its last value; anything else
     is invalid.
     """
     all_strings = F.forall(F.map_values(parsed), lambda v: F.schema_of_variant(v) == "STRING")
-    empty = raw.isNull() | (raw == "[]")
+    empty = raw.isNull() | F.coalesce(F.size(array) == 0, F.lit(False))
     valid = empty | (parsed.isNotNull() & all_strings)
     entries = F.map_entries(parsed)
     last_wins = F.filter(
@@ -150,19 +160,21 @@ def decode_snapshots(index: DataFrame) -> DataFrame:
     decoded = evaluate_once(decoded.drop("content"), _data=data)
     text = evaluate_once(decoded.drop("_b64"),
                          _text=F.make_valid_utf8(F.col("_data").cast("string")))
-    parsed = evaluate_once(text, _m=F.from_json("_text", _MANIFEST, _STRICT_JSON),
+    parsed = evaluate_once(text, _objects=_parse_objects(F.col("_text"), _MANIFEST),
                            _trimmed=F.btrim("_text", F.lit(_WHITE)))
+    manifest = F.get("_objects", F.lit(0))
     sections = evaluate_once(
-        parsed.drop("_text"),
-        _json_ok=_one_object(F.col("_m"), F.col("_trimmed")),
-        _name=_json_string(F.col("_m.name")),
-        _deps_raw=F.col("_m.dependencies"),
-        _dev_raw=F.col("_m.devDependencies"),
-        _deps_map=F.from_json(F.col("_m.dependencies"), "map<string,variant>"),
-        _dev_map=F.from_json(F.col("_m.devDependencies"), "map<string,variant>"))
-    dep_ok, deps = _section(F.col("_deps_raw"), F.col("_deps_map"))
-    dev_ok, dev = _section(F.col("_dev_raw"), F.col("_dev_map"))
-    checked = evaluate_once(sections.drop("_m", "_trimmed"), _dep_ok=dep_ok, _dev_ok=dev_ok)
+        parsed,
+        _json_ok=_one_object(F.col("_objects"), F.col("_trimmed")),
+        _name=_json_string(manifest["name"]),
+        _deps_raw=manifest["dependencies"],
+        _dev_raw=manifest["devDependencies"],
+        _maps=F.from_json("_text", _SECTION_MAPS, _STRICT_JSON),
+        _arrays=F.when(F.concat_ws(" ", F.lit(""), manifest["dependencies"], manifest["devDependencies"])
+                       .contains(" ["), F.from_json("_text", _SECTION_ARRAYS, _STRICT_JSON)))
+    dep_ok, deps = _section(F.col("_deps_raw"), F.col("_maps.dependencies"), F.col("_arrays.dependencies"))
+    dev_ok, dev = _section(F.col("_dev_raw"), F.col("_maps.devDependencies"), F.col("_arrays.devDependencies"))
+    checked = evaluate_once(sections.drop("_text", "_objects", "_trimmed"), _dep_ok=dep_ok, _dev_ok=dev_ok)
     status = (F.when(~env_ok, F.col("envelope_status"))
               .when(F.col("_data").isNull(), "bad_base64")
               .when(~F.col("_json_ok"), "bad_json")

@@ -160,9 +160,9 @@ def backfill_usage(spark, root, today=TODAY, days_back: int = SERIES_DAYS,
     """The days_back days before the oldest stored day, counted from history files.
 
     Reads the stored series (`usage_store` of `root`, or the partitioned files
-    in `store_dir` when given); with `store_dir` the new days are also appended
-    there, keys already stored being skipped, so a rerun adds the next older
-    days and a restart neither duplicates nor skips any.
+    in `store_dir` when given); with `store_dir` the new days are also stored
+    there, from the newest back, so a rerun adds the next older days and a
+    restart after a stop neither duplicates nor skips any.
     """
     stored = (tables.usage_store(spark, root) if store_dir is None
               else sinks.read_usage_files(spark, store_dir))
@@ -170,7 +170,8 @@ def backfill_usage(spark, root, today=TODAY, days_back: int = SERIES_DAYS,
     start = as_date(m) - dt.timedelta(days=1)
     out = build_usage_from(_docs(spark, root), start, days_back)
     if store_dir is not None:
-        sinks.append_usage_files(out, store_dir)
+        checkpoint_dir(spark)
+        sinks.prepend_usage_days(out, store_dir, start, days_back)
     return out
 
 

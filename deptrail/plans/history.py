@@ -144,8 +144,8 @@ class ManifestHistory:
 
     def latest_declared(self) -> DataFrame:
         """Effective dependency rows (with scope) of each repository's latest valid snapshot."""
-        last = self.latest.select("repo_id", "commit")
-        return snapshots.declared_dependencies(self.manifests).join(last, ["repo_id", "commit"])
+        latest = self.manifests.join(self.latest.select("path"), "path", "left_semi")
+        return snapshots.declared_dependencies(latest)
 
     def daily(self, start_date, days_back: int) -> DataFrame:
         return usage.daily_usage(self.vertices, self.edges, start_date, days_back)
