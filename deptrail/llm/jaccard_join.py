@@ -5,7 +5,7 @@ The row is cut into blocks, and a block is kept as the XOR of the hashes that
 fell into it. Two documents differ in at most as many blocks as their sets
 differ in shingles, so with more blocks than the threshold allows differences
 at least one block is equal (pigeonhole). The number of blocks follows from
-the sizes of the sets, by size band. A few spare blocks allow each document to
+the sizes of the sets, by size band. Spare blocks allow each document to
 leave out its most frequent ones. Documents that share another block are
 compared on their whole sets.
 
@@ -76,7 +76,7 @@ def differing_blocks(band: int, percent: int) -> int:
 
 def spare_blocks(band: int, percent: int) -> int:
     """Blocks beyond those needed: linked sets have more equal blocks than this."""
-    return 1 + differing_blocks(band, percent) // 12
+    return 1 + differing_blocks(band, percent) // 3
 
 
 def bands(size: int, percent: int) -> Iterator[int]:
