@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deptrail.functions.once import evaluate_once
+from deptrail.llm.exact_dedup import AT, located
 from deptrail.llm.rows import map_rows
 from deptrail.llm.scratch import stored
 from deptrail.operators.graph import connected_components
@@ -108,26 +109,27 @@ def set_id(hashes: np.ndarray) -> int | None:
 
 
 def sketch(docs: DataFrame, how: Similarity) -> DataFrame:
-    """id, `n`, `node` (its set's hash) and block `keys`; each task gives a set's keys once."""
+    """AT, id, `n`, `node` (its set's hash) and block `keys`; each task gives a set's keys once."""
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
         seen: set[int | None] = {None}
-        for key, text in texts:
+        for at, key, text in texts:
             hashes = shingles(text, how.width)
             node = set_id(hashes)
-            yield key, len(hashes), node, None if node in seen else block_keys(hashes, how.percent)
+            yield at, key, len(hashes), node, None if node in seen else block_keys(hashes, how.percent)
             seen.add(node)
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return map_rows(docs, rows, f"id {kind}, n long, node long, keys array<long>")
+    at, kind = (docs.schema[name].dataType.simpleString() for name in (AT, "id"))
+    return map_rows(docs.select(AT, "id", "text"), rows,
+                    f"{AT} {at}, id {kind}, n long, node long, keys array<long>")
 
 
 def shingle_sets(docs: DataFrame, how: Similarity) -> DataFrame:
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
-        for _, text in texts:
+        for text, in texts:
             hashes = shingles(text, how.width)
             yield set_id(hashes), hashes.view(np.int64)
 
-    return map_rows(docs, rows, "node long, shingles array<long>").dropDuplicates(["node"])
+    return map_rows(docs.select("text"), rows, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
 def _first_pairs(sketches: DataFrame, percent: int) -> DataFrame:
@@ -231,15 +233,15 @@ def similar_documents(docs: DataFrame, how: Similarity = Similarity(), id_col: s
     one component. An empty table gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = located(docs).select(AT, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = stored(sketch(docs, how), "jaccard-sketches")
     pairs = stored(_first_pairs(sketches, how.percent), "jaccard-pairs")
 
-    # Sets are made anew for documents with a candidate; all others are done.
+    # Sets are made anew for documents with a candidate, from one row each; all others are done.
     wanted = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
     copies = sketches.filter("keys is not null").join(wanted, "node", "left_semi").groupBy("node")
-    chosen = copies.agg(F.min("id").alias("id")).select("id")
-    sets = stored(shingle_sets(docs.join(chosen, "id", "left_semi"), how), "jaccard-sets")
+    chosen = copies.agg(F.min(AT).alias(AT)).select(AT)
+    sets = stored(shingle_sets(docs.join(chosen, AT, "left_semi"), how), "jaccard-sets")
     first = stored(_compared(pairs, sets, how.percent), "jaccard-first")
     second = stored(_compared(_second_pairs(first), sets, how.percent), "jaccard-second")
     links = first.filter("linked").select("node", "hub").unionByName(
