@@ -221,19 +221,14 @@ def _parts(links: DataFrame) -> DataFrame:
     return found.select(F.col("key").alias("node"), "component")
 
 
-def similar_documents(docs: DataFrame, how: Similarity = Similarity(), id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """One row per row of docs: id, `n_shingles` and `component_id`.
+def _grouped(docs: DataFrame, how: Similarity, id_col: str, text_col: str) -> DataFrame:
+    """AT, `id`, `n` (its shingles) and `part` for each row of docs, which have AT.
 
-    Words are runs of anything but ASCII white space, A-Z in lower case. The
-    component is the smallest id that a document reaches over links, its own
-    included. A text with fewer words than a shingle is one shingle; one
-    without words, or null, has none and is linked with nothing. A null id is
-    never the smallest unless a component has no other. Repeated rows are in
-    one component. An empty table gives an empty result.
+    Rows that are linked over any number of others have one `part`; a row
+    without shingles has none.
     """
     checkpoint_dir(docs.sparkSession)
-    docs = located(docs).select(AT, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    docs = docs.select(AT, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = stored(sketch(docs, how), "jaccard-sketches")
     pairs = stored(_first_pairs(sketches, how.percent), "jaccard-pairs")
 
@@ -251,11 +246,40 @@ def similar_documents(docs: DataFrame, how: Similarity = Similarity(), id_col: s
     parts = _parts(parts.withColumnRenamed("component", "hub").unionByName(
         last.filter("linked").select("node", "hub")))
 
-    rows = sketches.select("id", "n", "node")
-    rows = (rows.join(parts, "node", "left")
-            .withColumn("node", F.coalesce("component", "node")))
-    smallest = (rows.filter("node is not null").groupBy("node")
+    return (sketches.select(AT, "id", "n", "node").join(parts, "node", "left")
+            .select(AT, "id", "n", F.coalesce("component", "node").alias("part")))
+
+
+def similar_documents(docs: DataFrame, how: Similarity = Similarity(), id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """One row per row of docs: id, `n_shingles` and `component_id`.
+
+    Words are runs of anything but ASCII white space, A-Z in lower case. The
+    component is the smallest id that a document reaches over links, its own
+    included. A text with fewer words than a shingle is one shingle; one
+    without words, or null, has none and is linked with nothing. A null id is
+    never the smallest unless a component has no other. Repeated rows are in
+    one component. An empty table gives an empty result.
+    """
+    rows = _grouped(located(docs), how, id_col, text_col)
+    smallest = (rows.filter("part is not null").groupBy("part")
                 .agg(F.min("id").alias("smallest"), F.count("*").alias("size")).filter("size > 1"))
-    return (rows.join(smallest, "node", "left")
+    return (rows.join(smallest, "part", "left")
             .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
                     F.coalesce("smallest", "id").alias("component_id")))
+
+
+def kept_documents(docs: DataFrame, how: Similarity = Similarity(), id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
+    """One row of docs, with all its columns, for each group of similar texts.
+
+    The row with the smallest id stays; null ids come after all others, and of
+    rows repeated with one id the first stored is kept. Texts without words
+    are similar to none, so all of them stay.
+    """
+    docs = located(docs)
+    who = F.struct(F.col("id").isNull().alias("no_id"), "id", F.col(AT).alias("at"))
+    alone = F.when(F.col("part").isNull(), F.col(AT)).alias("alone")
+    kept = (_grouped(docs, how, id_col, text_col).groupBy("part", alone)
+            .agg(F.min(who)["at"].alias(AT)).select(AT))
+    return docs.join(kept, AT, "left_semi").drop(AT)
