@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deptrail.llm import (chat_format, exact_dedup, jaccard_join, language_id, license_scan, packing,
-                          pii, piece_tokenizer, quality_ledger, warc_bundles)
+from deptrail.llm import (centroid_clusters, chat_format, exact_dedup, jaccard_join, language_id, license_scan,
+                          packing, page_text, pii, piece_tokenizer, quality_ledger, warc_bundles)
 from deptrail.session import work_dir
 
 #: The newest policy for web text.
@@ -112,3 +112,14 @@ def packed_sequences(spark: SparkSession, root: str, ranks: str | None = None) -
     pieces = packing.pack(_table(spark, root, "documents"), ranks or tokenizer_file("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every embedding after five rounds with 40 centroids."""
+    return centroid_clusters.cluster_vectors(_table(spark, root, "embeddings"), k=40, rounds=5)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    found = page_text.extract_text(_table(spark, root, "pages"))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
