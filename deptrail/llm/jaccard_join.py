@@ -109,18 +109,32 @@ def set_id(hashes: np.ndarray) -> int | None:
 
 
 def sketch(docs: DataFrame, how: Similarity) -> DataFrame:
-    """AT, id, `n`, `node` (its set's hash) and block `keys`; each task gives a set's keys once."""
+    """AT, id, `n` and `node` (its set's hash) of each row."""
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
-        seen: set[int | None] = {None}
         for at, key, text in texts:
+            hashes = shingles(text, how.width)
+            yield at, key, len(hashes), set_id(hashes)
+
+    at, kind = (docs.schema[name].dataType.simpleString() for name in (AT, "id"))
+    return map_rows(docs.select(AT, "id", "text"), rows, f"{AT} {at}, id {kind}, n long, node long")
+
+
+def block_sketches(docs: DataFrame, how: Similarity) -> DataFrame:
+    """`node` and its block `keys`, once for each set in a task.
+
+    Hashes do not compress, so these are made straight into the shuffle that
+    needs them and never stored.
+    """
+    def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
+        seen: set[int | None] = {None}
+        for text, in texts:
             hashes = shingles(text, how.width)
             node = set_id(hashes)
-            yield at, key, len(hashes), node, None if node in seen else block_keys(hashes, how.percent)
+            if node not in seen:
+                yield node, block_keys(hashes, how.percent)
             seen.add(node)
 
-    at, kind = (docs.schema[name].dataType.simpleString() for name in (AT, "id"))
-    return map_rows(docs.select(AT, "id", "text"), rows,
-                    f"{AT} {at}, id {kind}, n long, node long, keys array<long>")
+    return map_rows(docs.select("text"), rows, "node long, keys array<long>")
 
 
 def shingle_sets(docs: DataFrame, how: Similarity) -> DataFrame:
@@ -132,7 +146,7 @@ def shingle_sets(docs: DataFrame, how: Similarity) -> DataFrame:
     return map_rows(docs.select("text"), rows, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
-def _first_pairs(sketches: DataFrame, percent: int) -> DataFrame:
+def _first_pairs(blocks: DataFrame, percent: int) -> DataFrame:
     """Each set with the first one that shares a block with it.
 
     Linked sets have more equal blocks than there are spare ones. So each set
@@ -143,7 +157,7 @@ def _first_pairs(sketches: DataFrame, percent: int) -> DataFrame:
     spare = F.array(*[F.lit(spare_blocks(band, percent)) for band in range(BANDS)])
     own = Window.partitionBy("node", "band").orderBy(F.desc("holders"), F.desc("key"))
     within = Window.partitionBy("key").orderBy("node")
-    return (sketches.select("node", F.explode("keys").alias("key"))
+    return (blocks.select("node", F.explode("keys").alias("key"))
             .repartition("key").dropDuplicates(["key", "node"])
             .withColumn("holders", F.count("*").over(Window.partitionBy("key"))).filter("holders > 1")
             .withColumn("band", F.col("key").bitwiseAND(F.lit(BANDS - 1)).cast("int"))
@@ -230,11 +244,11 @@ def _grouped(docs: DataFrame, how: Similarity, id_col: str, text_col: str) -> Da
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(AT, F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = stored(sketch(docs, how), "jaccard-sketches")
-    pairs = stored(_first_pairs(sketches, how.percent), "jaccard-pairs")
+    pairs = stored(_first_pairs(block_sketches(docs, how), how.percent), "jaccard-pairs")
 
     # Sets are made anew for documents with a candidate, from one row each; all others are done.
     wanted = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
-    copies = sketches.filter("keys is not null").join(wanted, "node", "left_semi").groupBy("node")
+    copies = sketches.join(wanted, "node", "left_semi").groupBy("node")
     chosen = copies.agg(F.min(AT).alias(AT)).select(AT)
     sets = stored(shingle_sets(docs.join(chosen, AT, "left_semi"), how), "jaccard-sets")
     first = stored(_compared(pairs, sets, how.percent), "jaccard-first")
