@@ -107,9 +107,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(listed(base), 256).alias("base_sha256"), listed("pii").alias("spans"))
 
 
-def packed_sequences(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Every piece of every document and its place in the training sequences."""
-    pieces = packing.pack(_table(spark, root, "documents"), ranks or tokenizer_file("byte_bpe_50k.tiktoken"))
+    pieces = packing.pack(_table(spark, root, "documents"), vocabulary or tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

@@ -89,9 +89,9 @@ def test_pieces_have_the_best_total_score(docs, tokenizers, tmp_path):
 
 
 def test_packed_sequences_hold_every_token_once(docs, tokenizers):
-    rows = packing.pack(docs, f"{tokenizers}/byte_bpe_50k.tiktoken", length=64, pool_tokens=500).collect()
-    plain = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
-    plain.encode_special_tokens = True
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    rows = packing.pack(docs, path, length=64, pool_tokens=500).collect()
+    plain = Tokenizer.from_file(path)
     sequences, texts = {}, {}
     for r in rows:
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
@@ -107,6 +107,19 @@ def test_packed_sequences_hold_every_token_once(docs, tokenizers):
         assert ids == [*plain.encode(text or "", add_special_tokens=False).ids, 1]
 
 
+def test_ids_are_those_of_the_tokenizer_file(spark, tokenizers):
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    texts = ["a<|endoftext|>b <|endoftext|>", " " * 1_000_000, "x" + "\n" * 400_000 + "y", "<|endof" + " " * 150_000 + "text|>"]
+    plain = Tokenizer.from_file(path)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in packing.pack(docs, path).orderBy("start").toLocalIterator():
+        found.setdefault(r.doc_id, bytearray()).extend(r.ids)
+    for i, text in enumerate(texts):
+        assert np.frombuffer(found[i], "<u4").tolist() == [*plain.encode(text, add_special_tokens=False).ids, 1]
+    assert packing.pack(docs.limit(0), path).count() == 0
+
+
 def test_languages_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     profiles = language_id.learn_profiles(docs.filter("doc_id % 2 = 0"))
