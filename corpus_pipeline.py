@@ -36,7 +36,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's tokens, packed into training sequences."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
