@@ -20,7 +20,7 @@ from deptrail.llm.rows import map_rows
 
 PROFILE_SIZE, TEXT_SIZE = 400, 300
 #: Labelled rows that a model is learnt from, at most about.
-TRAINING_ROWS = 20_000
+TRAINING_TEXTS = 5_000
 UNDETERMINED = "und"
 
 _letters = regex.compile(r"\p{L}+").findall
@@ -49,19 +49,23 @@ def most_frequent(grams: np.ndarray, counts: np.ndarray, size: int) -> np.ndarra
     return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
-def learn_profiles(labelled: DataFrame, rows: int = TRAINING_ROWS) -> dict[str, Profile]:
+def learn_profiles(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> dict[str, Profile]:
     """The rank of the PROFILE_SIZE most frequent n-grams of each `lang`, from its texts.
 
-    Learns from a sample of about `rows` of the rows whose text and lang are
-    not null, chosen by a hash of the text; an empty table gives no profiles.
+    Learns from about `texts` different texts of each language, chosen by hash,
+    or all if it has fewer; rows whose text or lang is null are left out. An
+    empty table gives no profiles.
     """
-    labelled = labelled.select("text", "lang").dropna()
-    share = min(1.0, rows / max(1, labelled.count()))
-    sample = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-
-    def count(texts: Iterator[tuple]) -> Iterator[tuple]:
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).dropna()
+    # The hashes below this share of their range: as a double it never rounds to nothing.
+    limit = F.lit(float(-1 << 63)) + F.lit(float(1 << 64)) * texts / F.approx_count_distinct("hash")
+    limits = labelled.groupBy("lang").agg(limit.alias("limit"))
+    sample = (labelled.join(limits, "lang").filter(F.col("hash").cast("double") <= F.col("limit"))
+              .dropDuplicates(["lang", "hash"]).select("text", "lang"))
+
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
         totals: dict[str, Counter] = {}
-        for text, lang in texts:
+        for text, lang in rows:
             grams, counts = ngrams(text)
             totals.setdefault(lang, Counter()).update(dict(zip(grams.tolist(), counts.tolist())))
         return ((lang, gram, n) for lang, grams in totals.items() for gram, n in grams.items())
@@ -100,11 +104,12 @@ def identify_languages(docs: DataFrame, profiles: dict[str, Profile], id_col: st
     distances go to the first language by name. Repeated rows and null ids
     have rows of their own.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    shared = docs.sparkSession.sparkContext.broadcast({lang: tuple(own) for lang, own in profiles.items()})
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
+        known = {lang: Profile(*own) for lang, own in shared.value.items()}
         for key, text in texts:
-            yield key, *identify(text, shared.value)
+            yield key, *identify(text, known)
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = source.schema["id"].dataType.simpleString()

@@ -126,10 +126,10 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id",
     without a piece become byte pieces. Repeated rows and null ids have rows of
     their own. `model` is the path of a SentencePiece model file.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(model))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(read_vocabulary(model)))
 
     def rows(texts: Iterator[tuple]) -> Iterator[tuple]:
-        tokenizer = PieceTokenizer(shared.value)
+        tokenizer = PieceTokenizer(Vocabulary(*shared.value))
         for key, text in texts:
             ids = tokenizer.encode(text or "")
             yield key, ids, tokenizer.decode(ids)

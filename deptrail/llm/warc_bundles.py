@@ -204,4 +204,6 @@ def read_bundles(index: DataFrame) -> DataFrame:
                                head["WARC-Type"], _page(head.get("WARC-Refers-To")),
                                head.get("WARC-Target-URI"), record.payload)
 
-    return map_rows(index.select("bundle").distinct(), read, RECORD_SCHEMA)
+    bundles = index.select("bundle").distinct()
+    # A fixed number of partitions, since adaptive execution would merge the short list of names into one.
+    return map_rows(bundles.repartition(max(1, bundles.count())), read, RECORD_SCHEMA)

@@ -125,6 +125,8 @@ def test_languages_of_held_out_texts(spark, data_dir):
     profiles = language_id.learn_profiles(docs.filter("doc_id % 2 = 0"))
     found = language_id.identify_languages(docs.filter("doc_id % 2 = 1"), profiles).join(docs, "doc_id")
     assert found.filter("lang_pred = lang").count() >= 0.98 * found.count()
+    few = language_id.learn_profiles(docs.filter("doc_id % 2 = 0"), texts=5)
+    assert set(few) == set(profiles) and language_id.learn_profiles(docs.limit(0)) == {}
     assert language_id.identify("12 !", profiles) == language_id.identify(None, profiles) == ("und", 0.0)
 
 
@@ -133,7 +135,9 @@ def test_archive_round_trip_with_revisits(spark):
     rows = [(1, "http://a/\nx", page), (4, None, page), (2, "b", page), (3, "c", None), (5, "d", "s"), (6, "e", "s")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     index = warc_bundles.write_bundles(pages, work_dir(spark, "warc-test"), frame_bytes=2000, bundle_bytes=300)
-    found = {r.page_id: r for r in warc_bundles.read_bundles(index).collect()}
+    read = warc_bundles.read_bundles(index)
+    assert read.rdd.getNumPartitions() == index.select("bundle").distinct().count() > 1
+    found = {r.page_id: r for r in read.collect()}
     assert {k: (r.record_type, r.refers_to) for k, r in found.items()} == {
         1: ("revisit", 4), 2: ("revisit", 4), 3: ("response", None), 4: ("response", None),
         5: ("response", None), 6: ("response", None)}
