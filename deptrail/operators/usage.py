@@ -96,6 +96,58 @@ def daily_usage(vertices: DataFrame, edges: DataFrame, start_date, days_back: in
             .select("package_id", F.date_from_unix_date("_d").alias("usage_date"), "usage_count"))
 
 
+def midnight_changes(edges: DataFrame, start: int, end: int) -> DataFrame:
+    """How much each library's count changes at the midnight of each day, from unix day start to end.
+
+    All uses already alive on day `start` count as changes of that day. Rows
+    whose change is zero are left out. Columns: key, day, change.
+    """
+    used = edges.filter(F.col("dst").isNotNull() & (F.col("dst") != NULL_KEY))
+    days = [F.struct(F.greatest(first_midnight_at_or_after(F.col(column)), F.lit(start)).alias("day"),
+                     F.lit(change).alias("change")) for column, change in (("valid_from", 1), ("valid_to", -1))]
+    return (used.select(F.col("dst").alias("key"), F.inline(F.array(*days))).filter(F.col("day") <= end)
+            .groupBy("key", "day").agg(F.sum("change").alias("change")).filter("change != 0"))
+
+
+def usage_changes(vertices: DataFrame, edges: DataFrame, start: int, end: int) -> DataFrame:
+    """The days on which a library's count differs from the day before, which is 0 before `start`.
+
+    A library's changes up to a day add up to its count that day. Columns:
+    package_id, usage_date, usage_count, change.
+    """
+    so_far = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counts = midnight_changes(edges, start, end).withColumn("usage_count", F.sum("change").over(so_far))
+    return (counts.join(reported_vertices(vertices), "key")
+            .select(F.col("name").alias("package_id"), F.date_from_unix_date("day").alias("usage_date"),
+                    F.col("usage_count").cast("int").alias("usage_count"), F.col("change").cast("int").alias("change")))
+
+
+def revised_counts(edges: DataFrame, added: DataFrame, withdrawn: DataFrame, start: int, end: int) -> DataFrame:
+    """Days on which counts differ from those published, where `added` edges replace `withdrawn` ones.
+
+    `edges` are all current edges, `added` included. Days are only made out of
+    the stretches that differ, after the last shuffle. Columns: key,
+    usage_date, published_count, current_count, change.
+    """
+    changed = (midnight_changes(added, start, end)
+               .unionByName(midnight_changes(withdrawn, start, end).withColumn("change", -F.col("change")))
+               .groupBy("key", "day").agg(F.sum("change").alias("change")).filter("change != 0")
+               .withColumn("current", F.lit(0)))
+    current = (midnight_changes(edges, start, end).join(changed.select("key").distinct(), "key", "left_semi")
+               .select("key", "day", F.lit(0).alias("change"), F.col("change").alias("current")))
+    order = Window.partitionBy("key").orderBy("day")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    stretches = (changed.unionByName(current).groupBy("key", "day")
+                 .agg(F.sum("change").alias("change"), F.sum("current").alias("current"))
+                 .select("key", "day", F.sum("change").over(so_far).cast("int").alias("change"),
+                         F.sum("current").over(so_far).cast("int").alias("current_count"),
+                         F.coalesce(F.lead("day").over(order) - 1, F.lit(end)).alias("until")))
+    return (stretches.filter("change != 0")
+            .select("key", F.explode(F.sequence("day", "until")).alias("day"), "current_count", "change")
+            .select("key", F.date_from_unix_date("day").alias("usage_date"),
+                    (F.col("current_count") - F.col("change")).alias("published_count"), "current_count", "change"))
+
+
 def daily_version_usage(vertices: DataFrame, version_edges: DataFrame, start_date,
                         days_back: int = 30) -> DataFrame:
     """Per library, declared version string and day: dependents at 00:00 UTC.
