@@ -313,3 +313,30 @@ def dependency_depth(edges: DataFrame) -> DataFrame:
     known = reachable_pairs(edge_pairs(edges))
     return known.groupBy(F.col("dst").alias("key")).agg(
         F.max("hops").cast("int").alias("depth"), F.count(F.lit(1)).alias("reach"))
+
+
+def importance(vertices: DataFrame, pairs: DataFrame, damping: float = 0.85, precision: float = 1e-5) -> DataFrame:
+    """PageRank of every vertex over distinct (src, dst) pairs, src handing its score to dst.
+
+    A vertex that no edge leaves hands its score to all alike. That only scales
+    the solution, so the iteration leaves it out and the scores are made to sum
+    to 1 at the end. What a round still changes, relative to the share that each
+    vertex has by itself, bounds the relative error of every score; the rounds
+    end once that is at most `precision`. Columns: key, dependents, score.
+    """
+    out = pairs.groupBy("src").agg((F.lit(damping) / F.count("*")).alias("share"))
+    links = pairs.join(out, "src").checkpoint(eager=True)
+    weights = (vertices.select("key").join(pairs.groupBy(F.col("dst").alias("key")).agg(F.count("*").alias("dependents")), "key", "left")
+               .select("key", F.coalesce("dependents", F.lit(0)).alias("dependents"), F.lit(1.0).alias("weight"))
+               .checkpoint(eager=True))
+    while True:
+        received = (links.join(weights.select(F.col("key").alias("src"), "weight"), "src")
+                    .groupBy(F.col("dst").alias("key")).agg(F.sum(F.col("share") * F.col("weight")).alias("received")))
+        moved = (weights.join(received, "key", "left")
+                 .withColumn("next", 1 + F.coalesce("received", F.lit(0.0)))
+                 .select("key", "dependents", F.col("next").alias("weight"), F.abs(F.col("next") - F.col("weight")).alias("change"))
+                 .checkpoint(eager=True))
+        weights = moved.drop("change")
+        total, change = moved.agg(F.sum("weight"), F.max("change")).first()
+        if total is None or change <= precision:
+            return weights.select("key", "dependents", (F.col("weight") / F.lit(total)).alias("score"))
