@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deptrail.functions.names import NULL_KEY
+from deptrail.functions.names import NULL_KEY, name_key
 from deptrail.functions.times import first_midnight_at_or_after, unix_day
 from deptrail.operators.graph import edges_as_of, in_degrees
 
@@ -253,6 +253,49 @@ def usage_gaps(usage: DataFrame) -> DataFrame:
         F.sequence(F.date_add("usage_date", 1), F.date_sub("_next", 1))).alias("usage_date"))
 
 
+def missing_stretches(stored: DataFrame, last_day: int) -> DataFrame:
+    """Runs of days without a row, from each id's first stored day up to unix day `last_day`.
+
+    Columns: package_id, missing_from, missing_to (unix days).
+    """
+    days = stored.select("package_id", F.unix_date("usage_date").alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("package_id").orderBy("day"))
+    until = F.least(F.coalesce(following, F.lit(last_day + 1)), F.lit(last_day + 1)) - 1
+    return (days.select("package_id", (F.col("day") + 1).alias("missing_from"), until.alias("missing_to"))
+            .filter("missing_from <= missing_to"))
+
+
+def constant_stretches(vertices: DataFrame, edges: DataFrame, start: int, end: int) -> DataFrame:
+    """The counts of every reported vertex from unix day start to end, one row while they stay the same.
+
+    Columns: key, same_from, same_to, usage_count.
+    """
+    changes = midnight_changes(edges, start, end).unionByName(
+        reported_vertices(vertices).select("key", F.lit(start).alias("day"), F.lit(0).alias("change")))
+    order = Window.partitionBy("key").orderBy("day")
+    count = F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (changes.groupBy("key", "day").agg(F.sum("change").alias("change"))
+            .select("key", F.col("day").alias("same_from"), F.coalesce(F.lead("day").over(order) - 1, F.lit(end)).alias("same_to"),
+                    count.cast("int").alias("usage_count")))
+
+
+def fill_series(stored: DataFrame, vertices: DataFrame, edges: DataFrame, last_day) -> DataFrame:
+    """The rows that stored series lack between their first day and `last_day`, counted from the graph.
+
+    Ids whose key is no vertex get none. Runs of missing days meet runs of
+    equal counts; days are only made out of what they share, after the shuffle.
+    """
+    end = unix_day(last_day)
+    first = stored.agg(F.min(F.unix_date("usage_date"))).first()[0]
+    missing = missing_stretches(stored, end).withColumn("key", name_key("package_id"))
+    same = constant_stretches(vertices, edges, end if first is None else min(first, end), end)
+    shared = (missing.join(same, "key").filter("missing_from <= same_to and same_from <= missing_to")
+              .select("package_id", F.greatest("missing_from", "same_from").alias("from"),
+                      F.least("missing_to", "same_to").alias("to"), "usage_count"))
+    return (shared.select("package_id", F.explode(F.sequence("from", "to")).alias("day"), "usage_count")
+            .select("package_id", F.date_from_unix_date("day").alias("usage_date"), "usage_count"))
+
+
 def stored_series_summary(usage: DataFrame) -> DataFrame:
     """Per library: first and last stored day, days stored, last and peak count."""
     return usage.groupBy("package_id").agg(

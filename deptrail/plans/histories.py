@@ -132,8 +132,9 @@ def history_graph(docs: DataFrame, bucket_seconds: int = BUCKET_SECONDS):
                                   order=("time", "commit", "seq", "path", "doc_index", "dep_pos"),
                                   dependent="package", bucket="_bucket").checkpoint(eager=True)
     edges = graph.stitch_edges(spans, bucket="_bucket")
-    names = docs.select(F.col("name").alias("package"))
-    vertices = graph.package_vertices(names, flat.select("dependency"))
+    # A dependency is a vertex even if none of its events can be read.
+    vertices = graph.package_vertices(docs.select(F.col("name").alias("package")),
+                                      docs.select(F.explode("dependencies.name").alias("dependency")))
     return vertices, edges
 
 
@@ -175,6 +176,20 @@ def backfill_usage(spark, root, today=TODAY, days_back: int = SERIES_DAYS,
     return out
 
 
+def complete_usage_store(spark, root, last_day=SERIES_END, store_dir: str | None = None):
+    """The days missing inside stored series and after their last day, counted from history files.
+
+    Reads the stored series as `backfill_usage` does. With `store_dir` the new
+    rows are also appended there; a run after a stopped one adds just what is
+    still missing, and one after a complete run nothing.
+    """
+    stored = (tables.usage_store(spark, root) if store_dir is None
+              else sinks.read_usage_files(spark, store_dir))
+    vertices, edges = history_graph(_docs(spark, root))
+    out = usage.fill_series(stored, vertices, edges, last_day)
+    return out if store_dir is None else sinks.append_usage_files(out, store_dir)
+
+
 def daily_usage_as_coded(spark, root, start_date=SERIES_END, days_back: int = SERIES_DAYS):
     """Daily counts from the original job's unmerged, possibly overlapping ranges."""
     hist = build_histories_as_coded(spark, root)

@@ -90,8 +90,8 @@ def test_merge(spark, docs):
     assert got == want
 
 
-def test_build_usage(spark, docs):
-    root, want_docs = docs
+def _graph(want_docs):
+    """Display names by key and edges of the documents."""
     evs = []
     names = set()
     for path, i, d in want_docs:
@@ -126,6 +126,12 @@ def test_build_usage(spark, docs):
             k = bf.key_of(n)
             if k not in verts or n < verts[k]:
                 verts[k] = n
+    return verts, edges
+
+
+def test_build_usage(spark, docs):
+    root, want_docs = docs
+    verts, edges = _graph(want_docs)
     got = defaultdict(dict)
     for r in histories.build_usage(spark, root).collect():
         got[r.usage_date][r.package_id] = r.usage_count
@@ -134,6 +140,45 @@ def test_build_usage(spark, docs):
         assert got[day] == bf.usage_at(verts, edges, t)
 
 
+def test_dependencies_without_events_are_libraries(spark):
+    events = [("1", "new", "never", "c")]
+    docs = spark.createDataFrame([("f", 0, "app", "s", [("quiet", []), ("unreadable", events)]), ("f", 1, "bare", "s", None)],
+                                 "path string, doc_index int, name string, source string, dependencies array<struct<name:string,"
+                                 "usage:array<struct<version:string,event:string,time:string,commit:string>>>>")
+    found = histories.build_usage_from(docs, "2016-12-31", 1).collect()
+    assert {(r.package_id, r.usage_count) for r in found} == {("app", 0), ("bare", 0), ("quiet", 0), ("unreadable", 0)}
+
+
+def test_stored_series_are_completed_once(spark, docs, tmp_path):
+    root, want_docs = docs
+    verts, edges = _graph(want_docs)
+    users = defaultdict(list)
+    for src, dst, a, b in edges:
+        users[dst].append((src, a, b))
+    stored, last = defaultdict(set), dt.date(2016, 12, 31)
+    series = tables.usage_store(spark, root)
+    for r in series.select("package_id", "usage_date").collect():
+        stored[r.package_id].add(r.usage_date)
+    want = set()
+    for name, days in stored.items():
+        key = bf.key_of(name)
+        if key in verts and key != "null":
+            for day in (min(days) + dt.timedelta(days=n) for n in range((last - min(days)).days + 1)):
+                t = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+                if day not in days:
+                    want.add((name, day, len({src for src, a, b in users[key] if a <= t and (b is None or t < b)})))
+    got = histories.complete_usage_store(spark, root).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) > 0
+
+    # A run that stopped midway has stored some of the rows.
+    folder = str(tmp_path / "store")
+    before = series.unionByName(spark.createDataFrame(got[::3], series.schema)).distinct()
+    before.write.partitionBy("usage_date").parquet(folder)
+    added = histories.complete_usage_store(spark, root, store_dir=folder).collect()
+    assert sorted(map(tuple, added)) == sorted(map(tuple, set(got) - set(got[::3])))
+    assert histories.complete_usage_store(spark, root, store_dir=folder).count() == 0
+
+
 def test_history_edges_do_not_depend_on_piece_width(spark, docs):
     root, _ = docs
     results = []
