@@ -160,7 +160,7 @@ def scan(text: str | None, automaton: SuffixAutomaton) -> tuple:
     named = {label for _, label in found}
     starts = [start for start, _ in found]
     return (len(words), len(found), min(starts, default=None), max(starts, default=None),
-            sorted(named), sorted(named | {s.label for s in spans}),
+            sorted(named), sorted(named | {s.label.split()[0] for s in spans}),
             1.0 if found else max((s.covered for s in spans), default=0.0), [s._asdict() for s in spans])
 
 
@@ -171,7 +171,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] = NOTICES,
 
     Words are runs of digits, letters and non-ASCII characters, A-Z in lower
     case, counted from 0. `n_phrases` counts every place of a phrase. The score
-    is 1 with a phrase, else the largest share of a notice that is covered. A
+    is 1 with a phrase, else the largest share of a notice that is covered. Of
+    a notice's name, the first word is its label. A
     null or empty text has no words and no labels; repeated rows and null ids
     have rows of their own.
     """

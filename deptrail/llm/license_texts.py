@@ -7,7 +7,7 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-#: Opening or standard notices of common open-source licences.
+#: Paragraphs of common open-source licences and their notices. The first word of a name is the label.
 NOTICES = {
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -28,4 +28,24 @@ appear in all copies.""",
 copy of the MPL was not distributed with this file, You can obtain one at""",
     "unlicense": """This is free and unencumbered software released into the public domain. Anyone is
 free to copy, modify, publish, use, compile, sell, or distribute this software""",
+    "mit inclusion": """The above copyright notice and this permission notice shall be included in all copies
+or substantial portions of the Software.""",
+    "mit warranty": """The software is provided "as is", without warranty of any kind, express or implied, including
+but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement. In no
+event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an
+action of contract, tort or otherwise, arising from, out of or in connection with the software or the use or other
+dealings in the software.""",
+    "apache warranty": """Unless required by applicable law or agreed to in writing, software distributed under the
+License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and limitations under the License.""",
+    "gpl warranty": """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
+License for more details.""",
+    "bsd clauses": """Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution.""",
+    "bsd disclaimer": """This software is provided by the copyright holders and contributors "as is" and any express
+or implied warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+particular purpose are disclaimed.""",
 }

@@ -73,10 +73,19 @@ KINDS = (
          r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          lambda match: ~F.substring(match, 1, 3).isin("000", "666") & (F.substring(match, 1, 1) != "9"),
          "ssn|social|security", 0.4, 0.6),
+    # A card number beside another number, which a match of the kind card runs into.
+    Kind("pan", r"[0-9](?:[ -]?[0-9]){12}",
+         r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
+         lambda match: F.call_function("luhn_check", _digits(match)), "card|visa|credit|pay", 0.6),
+    Kind("secret", r"[A-Za-z0-9_+/-]{20}",
+         r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{20,}+", lambda match: match.rlike("[0-9]") & match.rlike("[A-Za-z]"),
+         "token|secret|passw|api.?key|access.?key|private.?key|bearer|auth", 0.5, 0.7),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: Phone numbers come twice: one can begin to match once the card number behind it is masked.
-MASKING_ORDER = ("email", "iban", "phone", "card", "ip", "ssn", "phone")
+MASKING_ORDER = ("email", "secret", "iban", "phone", "card", "pan", "ip", "ssn", "phone")
+#: Pieces whose spans are gathered together.
+BLOCK = 256
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.3
 
 
@@ -99,19 +108,32 @@ def _pieces(text: Column, kind: Kind) -> Column:
 
 
 def _spans(pieces: Column, kind: Kind) -> Column:
-    """Spans in code points, end exclusive, of the pieces that have a score."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(
-        "array<struct<kind:string,start:int,end:int,score:double>>").alias("spans"))
+    """Spans in code points, end exclusive, of the pieces that have a score.
+
+    Each step of a fold copies what it carries, so no fold carries more than
+    the spans of one block: where blocks start is worked out first.
+    """
+    def length(piece: Column) -> Column:
+        return F.char_length(piece["gap"]) + F.coalesce(F.char_length(piece["match"]), F.lit(0))
 
     def step(state: Column, piece: Column) -> Column:
-        begin = state["at"] + F.char_length(piece["gap"])
-        end = begin + F.coalesce(F.char_length(piece["match"]), F.lit(0))
-        span = F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"),
-                        piece["score"].alias("score"))
+        end = state["at"] + length(piece)
+        span = F.struct(F.lit(kind.name).alias("kind"), (state["at"] + F.char_length(piece["gap"])).alias("start"),
+                        end.alias("end"), piece["score"].alias("score"))
         return F.struct(end.alias("at"), F.when(piece["score"].isNull(), state["spans"])
                         .otherwise(F.concat(state["spans"], F.array(span))).alias("spans"))
 
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+    def block(first: Column, at: Column) -> Column:
+        start = F.struct(at.alias("at"), F.array().cast(
+            "array<struct<kind:string,start:int,end:int,score:double>>").alias("spans"))
+        return F.aggregate(F.slice(pieces, first, BLOCK), start, step, lambda state: state["spans"])
+
+    firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(BLOCK))
+    sizes = F.transform(firsts, lambda first: F.aggregate(
+        F.slice(pieces, first, BLOCK), F.lit(0), lambda total, piece: total + length(piece)))
+    starts = F.aggregate(sizes, F.array(F.lit(0)), lambda found, size: F.concat(
+        found, F.array(F.element_at(found, -1) + size)), lambda found: F.slice(found, 1, F.size(found) - 1))
+    return F.flatten(F.zip_with(firsts, starts, block))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:

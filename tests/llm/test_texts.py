@@ -51,6 +51,22 @@ def test_personal_data_matches_plain_patterns(docs):
     assert masked[0] is None and masked[8] == "<IBAN>" and masked[3] == ODD[3]
 
 
+def test_secrets_and_numbers_side_by_side(spark):
+    texts = {  # made up; no secret or card is real
+        'my token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"!': 'my token = "<SECRET>"!',
+        "commit 04dbebab91ab85687d33eeaaf9ac699e1188f962": "commit 04dbebab91ab85687d33eeaaf9ac699e1188f962",
+        "pay 4111111111111111 12345678": "pay <PAN> 12345678",
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in pii.mask_personal_data(docs).collect()] == list(texts.values())
+
+
+def test_many_addresses_in_one_text(spark):
+    text = "né a@b.cd " * 40_000
+    spans = pii.find_personal_data(spark.createDataFrame([(text,)], "text string")).first().pii
+    assert [(s.start, s.end) for s in spans] == [(10 * i + 3, 10 * i + 9) for i in range(40_000)]
+
+
 def test_ledger_policies_and_ablations(docs):
     ledger = quality_ledger.build_ledger(docs)
     rows = {r.doc_id: r for r in ledger.collect()}
@@ -68,9 +84,9 @@ def test_licence_notices_and_phrases(docs):
     assert (rows[9].n_phrases, rows[9].first_word, rows[9].last_word) == (2, 0, 3)
     assert rows[9].labels == ["gpl", "mit"] and rows[0].labels == [] and rows[0].first_word is None
     automaton = license_scan.SuffixAutomaton(license_scan.NOTICES, license_scan.PHRASES)
-    for label, notice in license_scan.NOTICES.items():
+    for name, notice in license_scan.NOTICES.items():
         changed = "before " + notice.replace("the", "teh", 1) + " behind"
-        assert label in license_scan.scan(changed, automaton)[5]
+        assert name.split()[0] in license_scan.scan(changed, automaton)[5], name
 
 
 def test_pieces_have_the_best_total_score(docs, tokenizers, tmp_path):
