@@ -189,19 +189,20 @@ def _open_members(compared: DataFrame) -> DataFrame:
     Two linked documents share at least `needed` shingles that the hub lacks.
     Taken in one order, the rarest first, they then share one of the first
     `size(others) - needed + 1`. If the hub holds enough of both, they may
-    share none; such documents also meet under a null shingle.
+    share none; such documents also meet under a null shingle. `rest` is how many
+    the document can share from this one on.
     """
     members = compared.join(compared.filter("not linked").select("hub").distinct(), "hub", "left_semi")
-    each = members.withColumn("many", F.size("others")).withColumn("shingle", F.explode("others"))
+    each = members.withColumn("shingle", F.explode("others"))
     shared = each.groupBy("hub", "shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
     own = Window.partitionBy("hub", "node")
-    early = (each.join(shared, ["hub", "shingle"]).withColumn("common", F.count("*").over(own))
-             .withColumn("place", F.row_number().over(own.orderBy("holders", "shingle")))
-             # Shingles that no other member has come before all of these.
-             .filter("many - common + place <= many - needed + 1"))
-    inside = (members.filter("inside").withColumn("common", F.lit(0))
+    # Shingles that no other member has cannot be shared, so they do not count.
+    early = (each.join(shared, ["hub", "shingle"])
+             .withColumn("rest", F.row_number().over(own.orderBy(F.desc("holders"), F.desc("shingle"))))
+             .filter("rest >= needed"))
+    inside = (members.filter("inside").withColumn("rest", F.lit(0))
               .withColumn("shingle", F.lit(None).cast("long")))
-    columns = ["hub", "node", "linked", "near", "size", "both", "common", "shingle"]
+    columns = ["hub", "node", "linked", "near", "size", "both", "rest", "shingle"]
     return (early.select(columns).unionByName(inside.select(columns))
             .withColumn("key", F.xxhash64("hub", "shingle")))
 
@@ -218,14 +219,18 @@ def _second_pairs(compared: DataFrame) -> DataFrame:
 
 def _last_pairs(compared: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """The pairs within groups still left open that are not connected yet (by `parts`) and can be
-    linked, by what their hub shows."""
+    linked, by what their hub shows.
+
+    From the first shingle that two documents share, each must have enough left
+    for a link; under later ones few pairs are made again.
+    """
     members = (_open_members(compared).join(parts, "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     one, two = members.alias("one"), members.alias("two")
     needed = (F.ceil(percent * (F.col("one.size") + F.col("two.size")) / (100 + percent))
               - F.least("one.both", "two.both"))
     possible = ((F.col("one.node") < F.col("two.node")) & (F.col("one.component") != F.col("two.component"))
-                & (needed <= F.least("one.common", "two.common")))
+                & (needed <= F.least("one.rest", "two.rest")))
     return (one.join(two, (F.col("one.key") == F.col("two.key")) & possible)
             .select(F.col("one.node").alias("node"), F.col("two.node").alias("hub")).distinct())
 
@@ -249,7 +254,8 @@ def _grouped(docs: DataFrame, how: Similarity, id_col: str, text_col: str) -> Da
     # Sets are made anew for documents with a candidate, from one row each; all others are done.
     wanted = pairs.select(F.explode(F.array("node", "hub")).alias("node")).distinct()
     copies = sketches.join(wanted, "node", "left_semi").groupBy("node")
-    chosen = copies.agg(F.min(AT).alias(AT)).select(AT)
+    # Their places are stored, so that Spark knows their size and moves them to the texts while they are few.
+    chosen = stored(copies.agg(F.min(AT).alias(AT)).select(AT), "jaccard-chosen")
     sets = stored(shingle_sets(docs.join(chosen, AT, "left_semi"), how), "jaccard-sets")
     first = stored(_compared(pairs, sets, how.percent), "jaccard-first")
     second = stored(_compared(_second_pairs(first), sets, how.percent), "jaccard-second")
