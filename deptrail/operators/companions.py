@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deptrail.functions.names import NULL_KEY, name_key
+from deptrail.operators.graph import connected_components
 
 #: Libraries of a long list that one row pairs with those after them.
 STRIDE = 64
@@ -54,3 +55,50 @@ def together(latest: DataFrame) -> DataFrame:
     return (pairs.join(users.select(F.col("key").alias("a"), F.col("packages").alias("packages_a")), "a")
             .join(users.select(F.col("key").alias("b"), F.col("packages").alias("packages_b")), "b")
             .withColumn("similarity", F.col("together") / (F.col("packages_a") + F.col("packages_b") - F.col("together"))))
+
+
+def recommended(latest: DataFrame, pairs: DataFrame, names: DataFrame, most: int = 10) -> DataFrame:
+    """The libraries that go best with those each repository uses and that it does not use yet.
+
+    `latest` holds repo_id, package and deps; `pairs` comes from `together`;
+    `names` has the display name of each key. A library scores the sum of its
+    similarity to every library in use. Repositories with one package name and
+    one set, such as forks, are worked out once. Columns: repo_id, rank, name, score.
+    """
+    users = latest.select("repo_id", name_key("package").alias("own"), library_keys(F.col("deps")).alias("keys"))
+    users = users.withColumn("user", F.sha2(F.to_json(F.struct("own", "keys")), 256))
+    used = users.select("user", "own", "keys").distinct().select("user", "own", F.explode("keys").alias("key"))
+    exact = F.col("similarity").cast("decimal(25,18)").alias("similarity")  # sums do not depend on the order
+    both = pairs.select(F.col("a").alias("key"), F.col("b").alias("other"), exact).unionByName(
+        pairs.select(F.col("b").alias("key"), F.col("a").alias("other"), exact))
+    marks = used.select("user", "own", F.col("key").alias("other"), F.lit(0).cast("decimal(25,18)").alias("similarity"),
+                        F.lit(True).alias("in_use"))
+    scores = (used.join(both, "key").select("user", "own", "other", "similarity", F.lit(False).alias("in_use")).unionByName(marks)
+              .groupBy("user", "own", "other").agg(F.round(F.sum("similarity"), 6).cast("double").alias("score"),
+                                                   F.max("in_use").alias("in_use"))
+              .filter("not in_use and not other <=> own"))
+    best = Window.partitionBy("user").orderBy(F.desc("score"), "name")
+    top = (scores.join(names.select(F.col("key").alias("other"), "name"), "other")
+           .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= most))
+    return users.select("repo_id", "user").join(top, "user").select("repo_id", "rank", "name", "score")
+
+
+def communities(pairs: DataFrame, least: int = 2) -> DataFrame:
+    """Libraries grouped with the one that each goes with best.
+
+    Every library is tied to the library most similar to it among those that at
+    least `least` packages use with it (of equal ones that with more shared
+    packages, then the first key); what such ties connect is a community.
+    `core` is its most used library. A library without ties is left out.
+    Columns: key, core, members, packages.
+    """
+    strong = pairs.filter(F.col("together") >= least)
+    sides = [strong.select(F.col(one).alias("key"), F.col(two).alias("other"), "similarity", "together",
+                           F.col(f"packages_{one}").alias("packages")) for one, two in ("ab", "ba")]
+    best = F.min(F.struct((-F.col("similarity")).alias("s"), (-F.col("together")).alias("t"), "other"))["other"]
+    ties = sides[0].unionByName(sides[1]).groupBy("key").agg(best.alias("other"), F.max("packages").alias("packages"))
+    ties = ties.checkpoint(eager=True)
+    parts = connected_components(ties.select(F.col("key").alias("src"), F.col("other").alias("dst")))
+    members = ties.join(parts, "key").select("key", "component", "size", "packages")
+    cores = members.groupBy("component").agg(F.min(F.struct((-F.col("packages")).alias("p"), "key"))["key"].alias("core"))
+    return members.join(cores, "component").select("key", "core", F.col("size").alias("members"), "packages")
