@@ -84,7 +84,7 @@ def index_snapshots(raw: DataFrame, spread: Column | None = None,
     if spread is not None:
         # Bad paths have no repository; spread them by path hash instead.
         keyed = keyed.withColumn(
-            "_spread", F.when(F.col("_ok"), spread).otherwise(F.abs(F.hash("path")) % 1024))
+            "_spread", F.when(F.col("_ok"), spread).otherwise(F.pmod(F.hash("path"), F.lit(1024))))
         # Without a fixed count, adaptive execution may merge small partitions
         # while keeping the (repo_id, _spread) clustering later steps rely on.
         keyed = (keyed.repartition(partitions, "repo_id", "_spread") if partitions

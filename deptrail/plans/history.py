@@ -176,7 +176,7 @@ class DecodedHistory(ManifestHistory):
     def decoded(self) -> DataFrame:
         # Bad paths have no repository; spread them by path hash, as indexing does.
         spread = F.when(F.col("repo_id").isNotNull(), self.spread).otherwise(
-            F.abs(F.hash("path")) % 1024)
+            F.pmod(F.hash("path"), F.lit(1024)))
         checkpoint_dir(self.raw.sparkSession)
         return (self.raw.withColumn("_spread", spread)
                 .repartition("repo_id", "_spread").checkpoint(eager=True))
