@@ -111,3 +111,19 @@ def test_usage_files_rewrite_days_and_backfill_appends(spark, data_dir, tmp_path
     assert len(d1) == 30 and len(d2) == 30 and max(d2) < min(d1)
     all_rows = sinks.read_usage_files(spark, store_dir)
     assert all_rows.count() == all_rows.select("package_id", "usage_date").distinct().count()
+
+
+def test_events_are_gathered_with_each_field_once(spark):
+    events = spark.createDataFrame(
+        [("o/r", "p", "s2", "lib", "2", "updated", 20, "a", 2), ("o/r", "p", "s1", "lib", "1", "new", 10, "b", 1)],
+        "repo_id string, package string, source string, dependency string, version string, event string, "
+        "time long, commit string, seq int")
+    packages = spark.createDataFrame([("o/r", "p", "s0", 10000, "b")],
+                                     "repo_id string, package string, source string, time_ms long, commit string")
+    nested = documents.build_histories(events, packages)
+    row = nested.first()
+    assert row.source == "s1" and [tuple(e) for e in row.dependencies[0].usage] == [
+        ("1", "new", "10", "b"), ("2", "updated", "20", "a")]
+    plan = nested._jdf.queryExecution().analyzed().toString()
+    gathered = next(part.split(")")[0] for part in plan.split("collect_list(")[1:] if "commit#" in part.split(")")[0])
+    assert all(gathered.count(f"{field}#") == 1 for field in ("version", "event", "time", "commit"))
