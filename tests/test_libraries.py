@@ -3,6 +3,7 @@
 import itertools
 import os
 from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pytest
@@ -96,3 +97,24 @@ def test_long_lists_are_paired_in_parts(spark):
     latest = spark.createDataFrame([("p", deps), ("q", {"lib000": "1"}), ("r", {})], "package string, deps map<string,string>")
     found = {(r.a, r.b): (r.together, r.packages_a) for r in companions.together(latest).collect()}
     assert found == {pair: (1, 2 if pair[0] == "lib000" else 1) for pair in itertools.combinations(sorted(deps), 2)}
+
+
+def test_recommendations_do_not_depend_on_the_parts_they_are_scored_in(spark, monkeypatch):
+    # Made-up packages: p{i} declares lib{i} to lib{i + 4}, so a library goes with its neighbours.
+    latest = [(f"o/r{i}", f"p{i}", {f"lib{j:02}": "1" for j in range(i, i + 5)}) for i in range(12)] + [("o/none", "none", {})]
+    latest = spark.createDataFrame(latest, "repo_id string, package string, deps map<string,string>")
+    names = [(f"lib{i:02}",) * 2 for i in range(16)] + [(f"p{i}",) * 2 for i in range(12)]
+    names = spark.createDataFrame(names, "key string, name string")
+    pairs = companions.together(latest).checkpoint()
+    close = {frozenset((r.a, r.b)): Decimal(r.similarity).quantize(Decimal("1e-18"), ROUND_HALF_UP) for r in pairs.collect()}
+    expected = set()
+    for i in range(12):
+        used = [f"lib{j:02}" for j in range(i, i + 5)]
+        sums = {f"lib{j:02}": sum(close.get(frozenset((f"lib{j:02}", key)), 0) for key in used) for j in range(16)}
+        scored = sorted((-sums[other].quantize(Decimal("1e-6"), ROUND_HALF_UP), other) for other in sums if other not in used and sums[other])
+        expected |= {(f"o/r{i}", rank, other, float(-score)) for rank, (score, other) in enumerate(scored[:3], 1)}
+    for entries, links in ((10**6, 10**6), (9, 7)):
+        monkeypatch.setattr(companions, "SHARE_ENTRIES", entries)
+        monkeypatch.setattr(companions, "PART_PAIRS", links)
+        found = companions.recommended(latest, pairs, names, 3).collect()
+        assert {tuple(r) for r in found} == expected and len(found) == len(expected)
