@@ -194,3 +194,16 @@ def test_graph_loops_run_until_nothing_changes(spark):
     loop = chain.unionByName(spark.createDataFrame([("d", "a")], "src string, dst string"))
     depth = {r.key: (r.depth, r.reach) for r in graph.dependency_depth(loop).collect()}
     assert depth == {k: (3, 3) for k in "abcd"}
+
+
+def test_only_packages_with_dependents_are_searched(spark, monkeypatch):
+    # app1 and app2 have no dependents; c1 to c3 form a cycle that leads to leaf.
+    edges = [("app1", "c1"), ("app2", "c1"), ("app2", "leaf"), ("c1", "c2"), ("c2", "c3"), ("c3", "c1"), ("c3", "leaf"), ("leaf", "leaf")]
+    searched, search = [], graph._reachable
+    monkeypatch.setattr(graph, "_reachable", lambda pairs: searched.extend(pairs.collect()) or search(pairs))
+    found = {(r.src, r.dst): r.hops for r in graph.reachable_pairs(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert {tuple(r) for r in searched} == set(edges[3:])
+    assert found == {("app1", "c1"): 1, ("app1", "c2"): 2, ("app1", "c3"): 3, ("app1", "leaf"): 4,
+                     ("app2", "c1"): 1, ("app2", "c2"): 2, ("app2", "c3"): 3, ("app2", "leaf"): 1,
+                     ("c1", "c2"): 1, ("c1", "c3"): 2, ("c1", "leaf"): 3, ("c2", "c3"): 1, ("c2", "c1"): 2,
+                     ("c2", "leaf"): 2, ("c3", "c1"): 1, ("c3", "c2"): 2, ("c3", "leaf"): 1}
