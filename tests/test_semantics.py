@@ -207,3 +207,10 @@ def test_only_packages_with_dependents_are_searched(spark, monkeypatch):
                      ("app2", "c1"): 1, ("app2", "c2"): 2, ("app2", "c3"): 3, ("app2", "leaf"): 1,
                      ("c1", "c2"): 1, ("c1", "c3"): 2, ("c1", "leaf"): 3, ("c2", "c3"): 1, ("c2", "c1"): 2,
                      ("c2", "leaf"): 2, ("c3", "c1"): 1, ("c3", "c2"): 2, ("c3", "leaf"): 1}
+
+
+def test_dependents_of_dependents_count_once_whatever_the_way(spark):
+    # Both apps reach base twice: directly or through mid, and through top.
+    edges = [("app1", "top"), ("app1", "base"), ("app2", "top"), ("app2", "mid"), ("top", "base"), ("mid", "base")]
+    found = graph.transitive_dependents(spark.createDataFrame(edges, "src string, dst string")).collect()
+    assert {tuple(r) for r in found} == {("top", 2, 2), ("mid", 1, 1), ("base", 3, 4)}
