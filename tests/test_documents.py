@@ -127,3 +127,14 @@ def test_events_are_gathered_with_each_field_once(spark):
     plan = nested._jdf.queryExecution().analyzed().toString()
     gathered = next(part.split(")")[0] for part in plan.split("collect_list(")[1:] if "commit#" in part.split(")")[0])
     assert all(gathered.count(f"{field}#") == 1 for field in ("version", "event", "time", "commit"))
+
+
+def test_written_documents_are_read_line_by_line(spark, tmp_path):
+    folder = str(tmp_path / "hist")
+    docs = documents.scan_histories(files(spark, {"f": json.dumps([A1, {**A1, "name": "other"}])}))
+    sinks.write_histories(docs.coalesce(1), folder)
+    lines = documents.read_history_lines(spark, folder)
+    assert lines.count() == 2 and lines.select("path").distinct().count() == 1
+    columns = ["name", "source", "dependencies"]
+    assert sorted(map(str, documents.scan_histories(lines).select(*columns).collect())) == \
+        sorted(map(str, docs.select(*columns).collect()))
