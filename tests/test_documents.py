@@ -138,3 +138,16 @@ def test_written_documents_are_read_line_by_line(spark, tmp_path):
     columns = ["name", "source", "dependencies"]
     assert sorted(map(str, documents.scan_histories(lines).select(*columns).collect())) == \
         sorted(map(str, docs.select(*columns).collect()))
+
+
+def test_finished_documents_are_not_joined(spark):
+    events = spark.createDataFrame(
+        [("o/r", "p", "s1", "lib", "1", "new", 10, "b", 1)],
+        "repo_id string, package string, source string, dependency string, version string, event string, "
+        "time long, commit string, seq int")
+    packages = spark.createDataFrame([("o/r", "p", "s0"), ("o/idle", "q", "s2")],
+                                     "repo_id string, package string, source string")
+    nested = documents.nest_histories(events, packages)
+    assert "Join" not in nested._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.repo_id: (r.name, r.source, len(r.dependencies)) for r in nested.collect()} == {
+        "o/r": ("p", "s1", 1), "o/idle": ("q", "s2", 0)}
