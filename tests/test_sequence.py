@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from deptrail.functions.buckets import bucket_of, time_splits
-from deptrail.operators.sequence import global_rank, number_and_pair, number_within
+from deptrail.operators.sequence import global_rank, number_and_pair, number_in_buckets, number_within
 
 
 def rows(seed=7):
@@ -89,8 +89,7 @@ def _union(spans):
 
 
 def test_merge_spans_in_buckets_matches_union(spark):
-    from deptrail.operators.graph import merge_spans
-    rnd = random.Random(3)
+        rnd = random.Random(3)
     data = []
     for g, n in (("hot", 300), ("x", 4), ("y", 1)):
         for _ in range(n):
@@ -107,3 +106,11 @@ def test_merge_spans_in_buckets_matches_union(spark):
         for g in got:
             assert sorted(got[g], key=lambda x: (x[0], x[1] is None, x[1] or 0)) == \
                 _union([(a, b) for gg, a, b in data if gg == g])
+
+
+def test_piece_tables_are_not_broadcast(spark):
+    rows = spark.range(40).selectExpr("id % 2 as k", "id div 10 as b", "id as t")
+    numbered = number_in_buckets(rows, ["k"], "b", ["t"])
+    assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.k, r.seq, r.t) for r in numbered.collect()) == [
+        (k, n + 1, 2 * n + k) for k in range(2) for n in range(20)]
