@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from deptrail.functions.buckets import bucket_of, time_splits
+from deptrail.operators.graph import merge_spans
 from deptrail.operators.sequence import global_rank, number_and_pair, number_in_buckets, number_within
 
 
@@ -89,7 +90,8 @@ def _union(spans):
 
 
 def test_merge_spans_in_buckets_matches_union(spark):
-        rnd = random.Random(3)
+    from deptrail.operators.graph import merge_spans
+    rnd = random.Random(3)
     data = []
     for g, n in (("hot", 300), ("x", 4), ("y", 1)):
         for _ in range(n):
@@ -114,3 +116,11 @@ def test_piece_tables_are_not_broadcast(spark):
     assert "Broadcast" not in numbered._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.k, r.seq, r.t) for r in numbered.collect()) == [
         (k, n + 1, 2 * n + k) for k in range(2) for n in range(20)]
+
+
+def test_merging_spans_broadcasts_no_piece_tables(spark):
+    # Spans [0, 2), [2, 4) and so on touch and so form one, whatever their buckets.
+    spans = spark.range(20).selectExpr("'a' as k", "id div 5 as b", "2 * id as valid_from", "2 * id + 2 as valid_to")
+    merged = merge_spans(spans, ["k"], "b")
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in merged.collect()] == [("a", 0, 40)]
