@@ -151,3 +151,8 @@ def test_finished_documents_are_not_joined(spark):
     assert "Join" not in nested._jdf.queryExecution().optimizedPlan().toString()
     assert {r.repo_id: (r.name, r.source, len(r.dependencies)) for r in nested.collect()} == {
         "o/r": ("p", "s1", 1), "o/idle": ("q", "s2", 0)}
+
+
+def test_daily_usage_as_coded_builds_its_documents_once(spark, data_dir):
+    usage = histories.daily_usage_as_coded(spark, os.path.join(data_dir, "odd"))
+    assert "collect_list" not in usage._jdf.queryExecution().optimizedPlan().toString()
